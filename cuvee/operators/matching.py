@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from cuvee.functions.similarity import TermIndex
 from cuvee.functions.text import normalize_term, py_strip
+from cuvee.session import ship_package
 from cuvee.operators.blends import blend_components_delimited, blend_components_percent
 
 # Largest number of dictionary terms shipped to a scoring task at once.
@@ -71,6 +72,7 @@ def score_terms(words: DataFrame, candidates: DataFrame, col: str = "norm") -> D
     score replaces the best, so the earliest entry wins ties.
     """
     spark = words.sparkSession
+    ship_package(spark)
     n = candidates.count()
     distinct = words.select(col).distinct()
     ordered = candidates.orderBy("entry_id", "pos")
