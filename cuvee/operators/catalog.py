@@ -68,7 +68,7 @@ def names_of(arr: Column) -> Column:
     return F.transform(arr, lambda x: x.getField("name"))
 
 
-def catalog_rows(first: DataFrame) -> DataFrame:
+def catalog_rows(first: DataFrame, keep: list[str] | tuple = ()) -> DataFrame:
     """The 14-column catalog row of each first-seen match (falsy scalars as NULL)."""
     v = F.col("m.vintage")
     w = v.getField("wine")
@@ -92,7 +92,7 @@ def catalog_rows(first: DataFrame) -> DataFrame:
     return first.select(*[c.alias(k) for k, c in cols.items()],
                         w.getField("type_id").alias("type_id"),
                         w.getField("style").alias("style"),
-                        image_url(v).alias("img_url"))
+                        image_url(v).alias("img_url"), *keep)
 
 
 def catalog(explore: DataFrame) -> DataFrame:

@@ -205,3 +205,47 @@ def retailer_catalog_match(typed: DataFrame, catalog: DataFrame) -> DataFrame:
     g = c.groupBy("k", "y").agg(F.count("*").alias("matches"), F.max("rating").alias("best_rating"),
                                 F.min("price").alias("min_catalog_price"))
     return r.join(g, ["k", "y"]).select("id", "website", "matches", "best_rating", "min_catalog_price")
+
+
+# Near-duplicate names ------------------------------------------------------------
+
+def listing_name_key(col: Column) -> Column:
+    """Lower case, ASCII, single spaces, stripped; runs of non-alphanumerics become one space."""
+    return F.regexp_replace(name_key(col), r"[^\p{L}\p{N}]+", " ")
+
+
+def trigram_items(raw: DataFrame) -> DataFrame:
+    """Distinct (website, name) items with their sets of 3-character substrings."""
+    items = raw.filter(F.col("name").isNotNull()).select("website", listing_name_key(F.col("name")).alias("name"))
+    items = items.distinct().filter(F.length("name") >= 3)
+    grams = F.array_distinct(F.transform(F.sequence(F.lit(1), F.length("name") - 2),
+                                         lambda i: F.substring(F.col("name"), i, 3)))
+    return items.withColumn("grams", grams)
+
+
+def near_duplicates(raw: DataFrame, threshold: float = 0.8, bands: int = 20, rows: int = 5) -> DataFrame:
+    """Pairs of names at different retailers with 3-gram Jaccard similarity >= ``threshold``.
+
+    Candidates come from banded MinHash (``bands`` × ``rows`` hash functions, all
+    native ``xxhash64``): two items become a candidate when one band of their
+    signatures is equal, which for similarity 0.8 happens with probability
+    1 - (1 - 0.8^rows)^bands (over 0.999 by default). Each candidate pair is then
+    verified with its exact Jaccard similarity, so every returned pair is true.
+    """
+    items = trigram_items(raw)
+    seeds = F.array(*[F.lit(s) for s in range(bands * rows)])
+    sig = F.transform(seeds, lambda s: F.array_min(F.transform(F.col("grams"), lambda g: F.xxhash64(g, s))))
+    items = items.withColumn("sig", sig)
+    band_keys = F.transform(F.sequence(F.lit(0), F.lit(bands - 1)), lambda b: F.struct(
+        b.alias("band"), F.xxhash64(F.slice(F.col("sig"), b * rows + 1, rows)).alias("key")))
+    buckets = items.select("website", "name", "grams", F.explode(band_keys).alias("bk")).select(
+        "website", "name", "grams", "bk.band", "bk.key")
+    a, b = buckets.alias("a"), buckets.alias("b")
+    pairs = a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.key") == F.col("b.key"))
+                   & (F.col("a.website") < F.col("b.website")))
+    pairs = pairs.select(F.col("a.website").alias("website_a"), F.col("a.name").alias("name_a"),
+                         F.col("b.website").alias("website_b"), F.col("b.name").alias("name_b"),
+                         F.col("a.grams").alias("ga"), F.col("b.grams").alias("gb")).dropDuplicates(
+        ["website_a", "name_a", "website_b", "name_b"])
+    j = F.size(F.array_intersect("ga", "gb")) / F.size(F.array_union("ga", "gb"))
+    return pairs.withColumn("jaccard", j).filter(F.col("jaccard") >= threshold).drop("ga", "gb")

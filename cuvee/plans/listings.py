@@ -60,3 +60,7 @@ def approx_price_percentiles(spark: SparkSession, tables: str) -> DataFrame:
 
 def retailer_catalog_match(spark: SparkSession, tables: str) -> DataFrame:
     return L.retailer_catalog_match(_typed(spark, tables), C.flatten_catalog(read_table(spark, tables, "explore_pages")))
+
+
+def near_duplicate_names(spark: SparkSession, tables: str) -> DataFrame:
+    return L.near_duplicates(_raw(spark, tables))
