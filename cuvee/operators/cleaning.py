@@ -15,14 +15,15 @@ from cuvee.functions.text import (
 )
 from cuvee.operators.blends import delimited_components_array, format_blend_array
 from cuvee.schemas import LISTING_TEXT_COLUMNS
+from cuvee.session import spread
 
 MAX_LEN = 400
 CLEANED_COLUMNS = ["source_id"] + LISTING_TEXT_COLUMNS
 
 
 def filter_website(df: DataFrame, website: str) -> DataFrame:
-    """Keep one retailer's rows."""
-    return df.filter(F.col("website") == website)
+    """Keep one retailer's rows (spread over the cores for the row rules that follow)."""
+    return spread(df.filter(F.col("website") == website))
 
 
 def normalize_nulls(df: DataFrame, columns=None, spellings=MISSING_SPELLINGS) -> DataFrame:

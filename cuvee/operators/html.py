@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cuvee.session import ship_package
+from cuvee.session import ship_package, spread
 
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param",
         "source", "track", "wbr", "keygen"}
@@ -223,9 +223,11 @@ def to_xml(pages: DataFrame, blocks: dict[str, str] | None = None, keep_html: bo
     parsed = {k: parse_block_path(v) for k, v in blocks.items()}
     spark = pages.sparkSession
     ship_package(spark)
-    target = min_partitions or spark.sparkContext.defaultParallelism
-    if pages.rdd.getNumPartitions() < target:
-        pages = pages.repartition(target)
+    if min_partitions:
+        if not pages.isStreaming and pages.rdd.getNumPartitions() < min_partitions:
+            pages = pages.repartition(min_partitions)
+    else:
+        pages = spread(pages)
     out_fields = [f for f in pages.schema.fields if keep_html or f.name != "html"]
     schema = T.StructType(out_fields + [T.StructField("xml", T.StringType())]
                           + [T.StructField(k, T.ArrayType(T.StringType())) for k in blocks])

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from cuvee.functions.text import MISSING_SPELLINGS, all_digits, name_key
 from cuvee.operators import cleaning
+from cuvee.session import spread
 from cuvee.schemas import FRENCH_LISTING_COLUMNS, LISTING_FIELD_COLUMNS, LISTING_TEXT_COLUMNS
 
 _NUMBER = r"([0-9]+(?:\.[0-9]+)?)"
@@ -232,20 +233,32 @@ def near_duplicates(raw: DataFrame, threshold: float = 0.8, bands: int = 20, row
     1 - (1 - 0.8^rows)^bands (over 0.999 by default). Each candidate pair is then
     verified with its exact Jaccard similarity, so every returned pair is true.
     """
-    items = trigram_items(raw)
-    seeds = F.array(*[F.lit(s) for s in range(bands * rows)])
-    sig = F.transform(seeds, lambda s: F.array_min(F.transform(F.col("grams"), lambda g: F.xxhash64(g, s))))
-    items = items.withColumn("sig", sig)
+    from cuvee.session import work_dir
+    work_dir(raw.sparkSession)
+    items = trigram_items(spread(raw))
+    # MinHash signature: per item and hash seed, the smallest hash of its grams. The
+    # grams are exploded so that the hashing runs in generated code, and the minima
+    # are partial aggregates combined map-side.
+    grams = items.select("website", "name", F.explode("grams").alias("g"))
+    n = bands * rows
+    mins = grams.groupBy("website", "name").agg(*[F.min(F.xxhash64("g", F.lit(s))).alias(f"h{s}") for s in range(n)])
+    items = items.join(mins.select("website", "name", F.array(*[F.col(f"h{s}") for s in range(n)]).alias("sig")),
+                       ["website", "name"])
     band_keys = F.transform(F.sequence(F.lit(0), F.lit(bands - 1)), lambda b: F.struct(
         b.alias("band"), F.xxhash64(F.slice(F.col("sig"), b * rows + 1, rows)).alias("key")))
-    buckets = items.select("website", "name", "grams", F.explode(band_keys).alias("bk")).select(
-        "website", "name", "grams", "bk.band", "bk.key")
+    items = items.withColumn("item", F.xxhash64("website", "name")).select("item", "website", "name", "grams", "sig")
+    items = items.checkpoint(eager=True)
+    buckets = items.select("item", "website", F.explode(band_keys).alias("bk")).select(
+        "item", "website", "bk.band", "bk.key")
     a, b = buckets.alias("a"), buckets.alias("b")
-    pairs = a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.key") == F.col("b.key"))
+    cand = (a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.key") == F.col("b.key"))
                    & (F.col("a.website") < F.col("b.website")))
-    pairs = pairs.select(F.col("a.website").alias("website_a"), F.col("a.name").alias("name_a"),
-                         F.col("b.website").alias("website_b"), F.col("b.name").alias("name_b"),
-                         F.col("a.grams").alias("ga"), F.col("b.grams").alias("gb")).dropDuplicates(
-        ["website_a", "name_a", "website_b", "name_b"])
+            .select(F.col("a.item").alias("ia"), F.col("b.item").alias("ib")).distinct())
+    cand = cand.checkpoint(eager=True)
+    left = items.select(F.col("item").alias("ia"), F.col("website").alias("website_a"), F.col("name").alias("name_a"),
+                        F.col("grams").alias("ga"))
+    right = items.select(F.col("item").alias("ib"), F.col("website").alias("website_b"), F.col("name").alias("name_b"),
+                         F.col("grams").alias("gb"))
+    pairs = cand.join(left, "ia").join(right, "ib").drop("ia", "ib")
     j = F.size(F.array_intersect("ga", "gb")) / F.size(F.array_union("ga", "gb"))
     return pairs.withColumn("jaccard", j).filter(F.col("jaccard") >= threshold).drop("ga", "gb")

@@ -111,8 +111,9 @@ def fuzzy_match(df: DataFrame, col: str, grapes: DataFrame, min_score: int = 1)
 
 def parsed_components(raw: DataFrame) -> DataFrame:
     """Components of both blend parsers: (website, id, pos, pct, grape)."""
-    d = blend_components_delimited(raw.filter(F.col("website") == "vinsfins")).withColumn("website", F.lit("vinsfins"))
-    p = blend_components_percent(raw.filter(F.col("website") == "idealwine")).withColumn("website", F.lit("idealwine"))
+    from cuvee.operators.cleaning import filter_website
+    d = blend_components_delimited(filter_website(raw, "vinsfins")).withColumn("website", F.lit("vinsfins"))
+    p = blend_components_percent(filter_website(raw, "idealwine")).withColumn("website", F.lit("idealwine"))
     return d.unionByName(p)
 
 

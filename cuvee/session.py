@@ -12,6 +12,10 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Text rules are CPU-bound: keep small shuffle outputs spread over the cores
+    # instead of letting AQE merge them into one task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
@@ -86,3 +90,21 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg)))
     sc.addPyFile(target)
     _SHIPPED.add(key)
+
+
+def spread(df):
+    """Spread rows over all cores before CPU-heavy row-local work.
+
+    A small table stored as one Parquet row group scans as one partition; when
+    the input has fewer partitions than the cluster has cores it is
+    repartitioned round-robin and cached. The cache keeps later filters on
+    derived columns from being pushed below the repartition (back into the
+    single scan task) and is only ever taken of such small inputs. Large inputs
+    (many files or row groups) and streams pass through untouched.
+    """
+    if df.isStreaming:
+        return df
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target).cache()
+    return df
