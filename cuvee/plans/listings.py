@@ -64,3 +64,10 @@ def retailer_catalog_match(spark: SparkSession, tables: str) -> DataFrame:
 
 def near_duplicate_names(spark: SparkSession, tables: str) -> DataFrame:
     return L.near_duplicates(_raw(spark, tables))
+
+
+# Raw listings collapsed over exact copies of their 20 text columns (DuckDB; NULLs group together).
+DEDUPLICATED_LISTINGS_SQL = (
+    "SELECT min(id) AS id, " + ", ".join(L.LISTING_TEXT_COLUMNS) + ", count(*) AS copies FROM raw_bottles "
+    "GROUP BY " + ", ".join(L.LISTING_TEXT_COLUMNS)
+)
