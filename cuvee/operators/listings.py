@@ -262,3 +262,46 @@ def near_duplicates(raw: DataFrame, threshold: float = 0.8, bands: int = 20, row
     pairs = cand.join(left, "ia").join(right, "ib").drop("ia", "ib")
     j = F.size(F.array_intersect("ga", "gb")) / F.size(F.array_union("ga", "gb"))
     return pairs.withColumn("jaccard", j).filter(F.col("jaccard") >= threshold).drop("ga", "gb")
+
+
+def price_history_split(raw: DataFrame, partitions: int | None = None) -> DataFrame:
+    """:func:`price_history` for products crawled very often.
+
+    Rows are range-partitioned on (website, website_id, id), so one product's crawls
+    can span several partitions. Previous prices, row ranks and the next version's
+    first id are found inside each (partition, product) slice; the few slice
+    boundaries (one row per slice) are resolved with windows over slices. No task
+    receives all crawls of one product.
+    """
+    from cuvee.session import work_dir
+    work_dir(raw.sparkSession)
+    key = ["website", "website_id"]
+    p = partitions or raw.sparkSession.sparkContext.defaultParallelism * 4
+    n = cleaning.normalize_nulls(raw).filter(F.col("website_id").isNotNull()).select(*key, "id", "price")
+    r = n.repartitionByRange(p, *key, "id").withColumn("pid", F.spark_partition_id()).checkpoint(eager=True)
+    local = Window.partitionBy("pid", *key).orderBy("id")
+    r = r.withColumn("lrn", F.row_number().over(local)).withColumn("lprev", F.lag("price").over(local))
+    slices = r.groupBy("pid", *key).agg(F.count("*").alias("cnt"), F.max_by("price", "id").alias("last_price"))
+    over_slices = Window.partitionBy(*key).orderBy("pid")
+    slices = slices.select(
+        "pid", *key, F.lag("last_price").over(over_slices).alias("bprev"),
+        (F.lag("pid").over(over_slices).isNotNull()).alias("has_prev"),
+        (F.sum("cnt").over(over_slices) - F.col("cnt")).alias("offset"),
+        F.sum("cnt").over(Window.partitionBy(*key)).alias("total"))
+    r = r.join(slices, ["pid", *key])
+    first_in_slice = F.col("lrn") == 1
+    prev = F.when(first_in_slice, F.col("bprev")).otherwise(F.col("lprev"))
+    has_prev = F.when(first_in_slice, F.col("has_prev")).otherwise(F.lit(True))
+    r = r.withColumn("start", ~has_prev | ~F.col("price").eqNullSafe(prev)).withColumn("rank", F.col("offset") + F.col("lrn"))
+    starts = r.filter("start").select("pid", *key, "id", "price", "rank", "total")
+    # Next start of the same product: inside the slice, else the first start of a later slice.
+    ls = Window.partitionBy("pid", *key).orderBy("id")
+    starts = starts.withColumn("lnext_id", F.lead("id").over(ls)).withColumn("lnext_rank", F.lead("rank").over(ls))
+    firsts = starts.groupBy("pid", *key).agg(F.min_by(F.struct("id", "rank"), "id").alias("f"))
+    later = Window.partitionBy(*key).orderBy("pid").rowsBetween(1, Window.unboundedFollowing)
+    firsts = firsts.select("pid", *key, F.first("f", ignorenulls=True).over(later).alias("nf"))
+    s = starts.join(firsts, ["pid", *key])
+    to_id = F.coalesce("lnext_id", F.col("nf.id"))
+    to_rank = F.coalesce("lnext_rank", F.col("nf.rank"), F.col("total") + 1)
+    return s.select(*key, F.col("id").alias("from_id"), to_id.alias("to_id"), "price",
+                    (to_rank - F.col("rank")).alias("crawls"))

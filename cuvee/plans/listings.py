@@ -35,7 +35,7 @@ def current_listings(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def price_history(spark: SparkSession, tables: str) -> DataFrame:
-    return L.price_history(_raw(spark, tables))
+    return L.price_history_split(_raw(spark, tables))
 
 
 def cross_retailer_prices(spark: SparkSession, tables: str) -> DataFrame:

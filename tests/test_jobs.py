@@ -31,3 +31,14 @@ def test_incremental_merge(spark):
     assert got == expected
     assert {(r.website, r.website_id): (r.id, r.first_id, r.versions) for r in spark.read.parquet(out).collect()} == \
         {("a", "p1"): (4, 1, 2), ("a", "p2"): (2, 2, 1), ("b", "p1"): (3, 3, 1), ("c", "p9"): (5, 5, 1)}
+
+
+def test_price_history_split_equals_window_version(spark):
+    prices = ["9", "9", "8", None, None, "8", "9,78", "9.78", "9.78", "7"]
+    data = [(i + 1, "w", "hot", prices[i % len(prices)]) for i in range(200)]
+    data += [(1000 + i, "w", f"p{i % 3}", str(i % 2)) for i in range(30)] + [(5000, "x", None, "1")]
+    raw = _rows(spark, data)
+    a = sorted(tuple(r) for r in listings.price_history(raw).collect())
+    b = sorted(tuple(r) for r in listings.price_history_split(raw, partitions=7).collect())
+    assert a == b
+    assert sum(r[5] for r in b) == 230
