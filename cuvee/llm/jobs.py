@@ -8,8 +8,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cuvee.llm import (bpe, language_id, main_text, packing, quality_classifier, quality_rules, simhash_dedup,
-                       substring_dedup)
+from cuvee.llm import (bpe, embedding_dedup, language_id, license_scan, main_text, packing, quality_classifier,
+                       quality_rules, simhash_dedup, substring_dedup)
 from cuvee.llm.batches import text_remainder
 from cuvee.sources.tables import read_table
 
@@ -75,3 +75,14 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every stored web page, with its length in characters."""
     return main_text.extract_main_text(read_table(spark, folder, "pages")).withColumn(
         "n_chars", F.char_length("text").cast("long"))
+
+
+def embedding_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and link groups of every embedding; one vector of each group is marked as kept."""
+    return embedding_dedup.link_embeddings(read_table(spark, folder, "embeddings")).withColumn(
+        "kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(False)))
+
+
+def license_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every licence notice or text found in the documents."""
+    return license_scan.scan_licenses(read_table(spark, folder, "documents"))

@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cuvee.llm.batches import hash_sample, map_batches
+from cuvee.llm.batches import carry, hash_sample, map_batches
 
 #: Letter trigrams are hashed into this many classes.
 GRAM_CLASSES = 1 << 15
@@ -97,12 +97,14 @@ def fit_languages(docs: DataFrame, lang_col: str = "lang", id_col: str = "doc_id
     return LanguageModel([str(n) for n in names], table / table.sum(0))
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text",
+                         carried: list[str] | None = None) -> DataFrame:
     """The leading language of every document and its share of the text, with all languages found.
 
     ``lang_pred`` is ``und`` with score 0 for null texts, texts without a letter, and when the model
     knows no language. Ties go to the first language by name. Repeated rows and null ids are handled
-    like any other row; other columns are ignored.
+    like any other row; other columns are ignored. Columns named in
+    ``carried`` are returned in a struct ``row``.
     """
     def judge(batch: dict) -> dict:
         out = {id_col: batch["id"], "lang_pred": [], "score": [], "languages": []}
@@ -115,5 +117,5 @@ def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc
         return out
 
     id_type = dict(docs.dtypes)[id_col].replace("bigint", "long")
-    return map_batches(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), judge,
+    return map_batches(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), *carry(carried)), judge,
                        f"{id_col} {id_type}, lang_pred string, score double, languages array<string>")

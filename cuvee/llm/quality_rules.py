@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cuvee.llm.batches import hash_sample, map_batches
+from cuvee.llm.batches import carry, hash_sample, map_batches
 from cuvee.llm.boosting import FlatTrees, fit_trees
 from cuvee.llm.statistics import FEATURES, describe
 
@@ -37,13 +37,15 @@ def fit_quality_trees(docs: DataFrame, labels: DataFrame, label: str = "quality"
 
 
 def apply_quality_rules(docs: DataFrame, trees: FlatTrees | None, id_col: str = "doc_id", text_col: str = "text",
-                        min_words: int = 10, max_repeat_percent: int = 20, min_score: float = 0.5) -> DataFrame:
+                        min_words: int = 10, max_repeat_percent: int = 20, min_score: float = 0.5,
+                        carried: list[str] | None = None) -> DataFrame:
     """One row per document with its counts, whether a fixed limit failed, and whether it is kept.
 
     A document fails the fixed limits with fewer than ``min_words`` words or more than
     ``max_repeat_percent`` percent repeated words; others are kept if the trees score them at least
     ``min_score`` (all of them when ``trees`` is None). Null and empty texts have no words and fail.
-    Repeated rows and null ids are scored like any other row; other columns are ignored.
+    Repeated rows and null ids are scored like any other row; other columns are ignored. Columns named in
+    ``carried`` are returned in a struct ``row``.
     """
     def judge(batch: dict) -> dict:
         described = [describe(t) for t in batch["text"]]
@@ -56,6 +58,6 @@ def apply_quality_rules(docs: DataFrame, trees: FlatTrees | None, id_col: str =
 
     id_type = dict(docs.dtypes)[id_col].replace("bigint", "long")
     return map_batches(
-        docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), judge,
+        docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), *carry(carried)), judge,
         f"{id_col} {id_type}, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
         "base_failed boolean, score double, kept boolean")

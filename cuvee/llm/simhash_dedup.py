@@ -136,7 +136,7 @@ def link_fingerprints(distinct: DataFrame, bits: int = 3, sample_rows: int = 16_
 def near_duplicate_groups(docs: DataFrame, shingle: int = 3, bits: int = 3, id_col: str = "doc_id",
                           text_col: str = "text") -> DataFrame:
     """One row per document: its ``fingerprint`` (16 hex digits) and ``component_id``, the smallest id in
-    its group of near copies.
+    its group of near copies. ``text_hash`` (XXH64 of the text) tells rows with one id apart.
 
     Fingerprints at most ``bits`` (up to 3) apart are linked, and links chain. Null and empty texts share
     fingerprint 0 and are linked like any other. Repeated rows stay; null ids are never a group's smallest
@@ -145,13 +145,14 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 3, bits: int = 3, id_c
     work_dir(docs.sparkSession)
     id_type = dict(docs.dtypes)[id_col].replace("bigint", "long")
     prints = map_batches(
-        docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")),
-        lambda b: {"id": b["id"], "fp": np.array([simhash(t, shingle) for t in b["text"]], np.uint64).view(np.int64)},
-        f"id {id_type}, fp long").checkpoint()
+        docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("text_hash")),
+        lambda b: {"id": b["id"], "text_hash": b["text_hash"],
+                   "fp": np.array([simhash(t, shingle) for t in b["text"]], np.uint64).view(np.int64)},
+        f"id {id_type}, text_hash long, fp long").checkpoint()
     distinct = prints.groupBy("fp").agg(F.min("id").alias("first")).checkpoint()
     roots = connected_components(link_fingerprints(distinct, bits), "a", "b")
     roots = distinct.join(roots, distinct["fp"] == roots["node"], "left").select(
         "fp", "first", F.coalesce("root", "fp").alias("root"))
     groups = roots.join(roots.groupBy("root").agg(F.min("first").alias("component_id")), "root")
     return prints.join(groups.select("fp", "component_id"), "fp").select(
-        F.col("id").alias(id_col), F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+        F.col("id").alias(id_col), F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id", "text_hash")

@@ -66,7 +66,8 @@ def windows_near_phrases(texts: list[str], positions: list[list[int]], window: i
 def remove_repeated_passages(docs: DataFrame, window: int = 50, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Remove every word covered by a window of words that also starts in a document with a smaller id.
 
-    One row per document: ``n_words``, ``n_removed`` and ``text``, the kept words joined by one space.
+    One row per document: ``n_words``, ``n_removed`` ``text``, the kept words joined by one space, and
+    ``text_hash``, the XXH64 of the input text.
     Windows are judged on the input. Null texts count as empty. Rows with a null id are kept whole and
     count as no other document's source; rows that share an id are one document's and do not affect each
     other. Other columns are ignored.
@@ -103,7 +104,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, id_col: str = "d
     repeated = near.join(earliest, ["h1", "h2"]).where("id > a").groupBy(*key).agg(F.collect_list("at").alias("repeats"))
 
     def cut(batch: dict) -> dict:
-        out: dict[str, list] = {id_col: batch["id"], "n_words": [], "n_removed": [], "text": []}
+        out: dict[str, list] = {id_col: batch["id"], "n_words": [], "n_removed": [], "text": [], "text_hash": batch["digest"]}
         for text, copy, repeats in zip(batch["text"], batch["copy"], batch["repeats"]):
             words = text.encode("utf-8", "surrogatepass").split()
             n = len(words)
@@ -119,5 +120,5 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, id_col: str = "d
             out["text"].append(b" ".join(words).decode("utf-8", "surrogatepass"))
         return out
 
-    return map_batches(docs.join(repeated, key, "left").select("id", "text", "copy", "repeats"), cut,
-                       f"{id_col} {id_type}, n_words long, n_removed long, text string")
+    return map_batches(docs.join(repeated, key, "left").select("id", "digest", "text", "copy", "repeats"), cut,
+                       f"{id_col} {id_type}, n_words long, n_removed long, text string, text_hash long")
