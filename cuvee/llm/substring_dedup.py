@@ -22,13 +22,14 @@ from cuvee.llm.batches import map_batches
 #: Words of a phrase.
 PHRASE = 10
 _MIX = np.uint64(0x9E3779B97F4A7C15)
+_NOTHING = (np.zeros(0, np.int64), np.zeros(0, np.int64))
 
 
-def pick_phrases(words: list[bytes], window: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes and positions of the phrases that have the lowest hash in some window of words."""
+def lowest_phrases(words: list[bytes], window: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all phrases, and for every window of words the position of its phrase with the lowest hash."""
     n = len(words) - PHRASE + 1
     if len(words) < window:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+        return _NOTHING
     codes = np.fromiter(map(crc32, words), np.uint64, len(words))
     codes = (codes ^ codes << np.uint64(31)) * _MIX
     key = codes[:n].copy()
@@ -36,29 +37,30 @@ def pick_phrases(words: list[bytes], window: int) -> tuple[np.ndarray, np.ndarra
         key = key * _MIX + codes[i : n + i]
     key = (key ^ key >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9)
     span = window - PHRASE + 1
-    at = np.unique(sliding_window_view(key, span).argmin(1) + np.arange(n - span + 1))
-    return key[at].view(np.int64), at
+    return key.view(np.int64), sliding_window_view(key, span).argmin(1) + np.arange(n - span + 1)
 
 
-def windows_near_phrases(texts: list[str], positions: list[list[int]], window: int) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Per text, the starts and 128-bit hashes of all windows that hold a phrase of any of the texts."""
-    lines = [[w.decode("utf-8", "surrogatepass") for w in t.encode("utf-8", "surrogatepass").split()] for t in texts]
+def windows_at_phrases(texts: list[str], positions: list[list[int]], window: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Per text, the starts and 128-bit hashes of the windows whose lowest phrase recurs.
+
+    ``positions`` says where each text has recurring phrases; the automaton finds them in all texts.
+    """
+    lines = [t.encode("utf-8", "surrogatepass").split() for t in texts]
     phrases = ahocorasick.Automaton()
     for words, found in zip(lines, positions):
         for at in found:
-            phrases.add_word(f" {' '.join(words[at : at + PHRASE])} ", 1)
+            phrases.add_word(f" {b' '.join(words[at : at + PHRASE]).decode('utf-8', 'surrogatepass')} ", 1)
     phrases.make_automaton()
     out = []
     for words in lines:
-        line = f" {' '.join(words)} "
-        ends = np.cumsum([1 + len(w) for w in words])
-        hits = np.searchsorted(ends, [end for end, _ in phrases.iter(line)] if len(phrases) else []) - PHRASE + 1
-        near = np.zeros(len(words) + 1, np.int64)
-        np.add.at(near, np.maximum(hits - window + PHRASE, 0), 1)
-        np.add.at(near, hits + 1, -1)
-        starts = np.flatnonzero(np.cumsum(near)[: max(0, len(words) - window + 1)])
-        begin, end = np.concatenate([[0], ends])[starts] + 1, ends[starts + window - 1]
-        keys = b"".join([xxh3_128_digest(line[a:b].encode("utf-8", "surrogatepass")) for a, b in zip(begin.tolist(), end.tolist())])
+        line = b" ".join(words)
+        text = f" {line.decode('utf-8', 'surrogatepass')} "
+        ends = np.cumsum([1 + len(w.decode("utf-8", "surrogatepass")) for w in words])
+        hits = np.searchsorted(ends, [end for end, _ in phrases.iter(text)]) - PHRASE + 1
+        starts = np.flatnonzero(np.isin(lowest_phrases(words, window)[1], hits))
+        bounds = np.concatenate([[0], np.cumsum([1 + len(w) for w in words])])
+        spans = zip(bounds[starts].tolist(), (bounds[starts + window] - 1).tolist())
+        keys = b"".join([xxh3_128_digest(line[a:b]) for a, b in spans])
         out.append((starts, np.frombuffer(keys, np.int64).reshape(-1, 2)))
     return out
 
@@ -72,34 +74,39 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, id_col: str = "d
     count as no other document's source; rows that share an id are one document's and do not affect each
     other. Other columns are ignored.
     """
-    key = ["id", "digest"]
-    docs = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text")).withColumn(
-        "digest", F.xxhash64("text"))
+    # Hashes are never null, so every join below finds the texts dealt out in the same way and Spark
+    # moves them only once.
+    key = ["id_hash", "digest"]
+    docs = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text")).withColumns(
+        {"id_hash": F.xxhash64("id"), "digest": F.xxhash64("text")})
     # Whole copies are settled by a digest; only the first copy of a text takes part in the search.
-    copies = docs.where("id is not null").select("id", "digest", F.md5("text").alias("md5"))
+    copies = docs.where("id is not null").select("id", *key, F.md5("text").alias("md5"))
     firsts = copies.groupBy("md5").agg(F.min("id").alias("first"))
     copies = copies.join(firsts, "md5").where("id > first").select(*key, F.lit(True).alias("copy")).distinct()
     docs = docs.join(copies, key, "left")
-    unique = docs.where("copy is null and id is not null").select(*key, "text")
+    unique = docs.where("copy is null").select("id", *key, "text")
     id_type = dict(docs.dtypes)["id"].replace("bigint", "long")
 
     def phrases(batch: dict) -> dict:
-        found = [pick_phrases(t.encode("utf-8", "surrogatepass").split(), window) for t in batch["text"]]
-        each = [len(at) for _, at in found]
-        return {k: np.repeat(np.array(batch[k]), each) for k in key} | {
-            "phrase": np.concatenate([h for h, _ in found]), "at": np.concatenate([at for _, at in found])}
-
-    picked = map_batches(unique, phrases, f"id {id_type}, digest long, phrase long, at int")
+        found = [lowest_phrases(t.encode("utf-8", "surrogatepass").split(), window) if i is not None else _NOTHING
+                 for i, t in zip(batch["id"], batch["text"])]
+        picked = [np.unique(at) for _, at in found]
+        each = [len(at) for at in picked]
+        return {k: np.repeat(np.array(batch[k]), each) for k in ("id", *key)} | {
+            "phrase": np.concatenate([h[at] for (h, _), at in zip(found, picked)]), "at": np.concatenate(picked)}
+
+    keys = f"id {id_type}, id_hash long, digest long"
+    picked = map_batches(unique, phrases, f"{keys}, phrase long, at int")
     recurring = picked.groupBy("phrase").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a < b").select("phrase")
     marked = picked.join(recurring, "phrase").groupBy(*key).agg(F.collect_list("at").alias("phrases"))
 
     def windows(batch: dict) -> dict:
-        found = windows_near_phrases(batch["text"], batch["phrases"], window)
-        each, keys = [len(at) for at, _ in found], np.concatenate([k for _, k in found])
-        return {k: np.repeat(np.array(batch[k]), each) for k in key} | {
-            "at": np.concatenate([at for at, _ in found]), "h1": keys[:, 0], "h2": keys[:, 1]}
+        found = windows_at_phrases(batch["text"], batch["phrases"], window)
+        each, hashes = [len(at) for at, _ in found], np.concatenate([k for _, k in found])
+        return {k: np.repeat(np.array(batch[k]), each) for k in ("id", *key)} | {
+            "at": np.concatenate([at for at, _ in found]), "h1": hashes[:, 0], "h2": hashes[:, 1]}
 
-    near = map_batches(unique.join(marked, key), windows, f"id {id_type}, digest long, at int, h1 long, h2 long")
+    near = map_batches(unique.join(marked, key), windows, f"{keys}, at int, h1 long, h2 long")
     earliest = near.groupBy("h1", "h2").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a < b").select("h1", "h2", "a")
     repeated = near.join(earliest, ["h1", "h2"]).where("id > a").groupBy(*key).agg(F.collect_list("at").alias("repeats"))
 
