@@ -74,6 +74,8 @@ def _fold_table() -> tuple[str, str]:
 
 
 FOLD_FROM, FOLD_TO = _fold_table()
+# Combining accents come last and have no counterpart, so that ``translate`` deletes them.
+FOLD_FROM += "".join(map(chr, range(0x300, 0x370)))
 
 
 def ascii_fold(col: Column) -> Column:
@@ -110,12 +112,14 @@ def null_if_missing(col: Column, spellings=MISSING_SPELLINGS) -> Column:
 
 def all_digits(col: Column) -> Column:
     """True when the text is one or more decimal digits and nothing else."""
-    return F.coalesce(col.rlike(r"^[0-9]+$"), F.lit(False))
+    return F.coalesce(col.rlike(r"^[0-9]+\z"), F.lit(False))
 
 
 def py_float_text(col: Column) -> Column:
-    """A double printed the way Python prints a float for typical magnitudes."""
-    return col.cast("string")
+    """A double printed the way Python prints a float: without an exponent below 1e16."""
+    text = col.cast("string")
+    plain = F.regexp_replace(text.cast("decimal(38,10)").cast("string"), "(?<!\\.)0+$", "")
+    return F.when((F.abs(col) >= 1e7) & (F.abs(col) < 1e16), plain).otherwise(text)
 
 
 def number_text(col: Column) -> Column:

@@ -65,8 +65,8 @@ def delimited_component(token: Column) -> Column:
     t = F.replace(token, F.lit(","), F.lit("."))
     n = _pct_count(t)
     # Form 1: '(X%)'.
-    x1 = F.regexp_extract(t, r"\((.*)%\)", 1)
-    f1 = _form(t.rlike(r"\((.*)%\)"), x1, F.split_part(t, F.concat(F.lit("("), x1, F.lit("%)")), F.lit(1)))
+    x1 = F.regexp_extract(t, r"\(([^()]*)%\)", 1)
+    f1 = _form(t.rlike(r"\(([^()]*)%\)"), x1, F.split_part(t, F.concat(F.lit("("), x1, F.lit("%)")), F.lit(1)))
     # Form 2: text before '%', name after it.
     f2 = _form(F.lit(True), F.regexp_extract(t, r"(.*)%", 1), F.split_part(t, F.lit("%"), F.lit(2)))
 
@@ -84,7 +84,7 @@ def delimited_component(token: Column) -> Column:
     f4 = ranged("-")
     # Form 5: the token ends with '%': its first number, name before it.
     first = F.regexp_extract(t, r"([-+]?[0-9]*\.[0-9]+|[0-9]+)", 1)
-    f5 = _form(t.endswith("%"), first, F.split_part(t, F.concat(first, F.lit("%")), F.lit(1)))
+    f5 = _form(t.endswith("%"), first, F.regexp_extract(t, r"(?s)^(.*?)(?:[-+]?[0-9]*\.[0-9]+|[0-9]+|%$)", 1))
 
     forms = [f1, f2, f3, f4, f5]
     valid = [f.applies & py_strip(f.pct).rlike(_VALID_PCT) for f in forms]

@@ -22,10 +22,19 @@ CATALOG_COLUMNS = ["website_id", "winery", "name", "vintage", "region", "country
                    "price", "discounted_from", "image", "image_label", "top_list_rankings", "url"]
 
 
+def is_json(column: str) -> Column:
+    """Whether a text is one JSON value and nothing else.
+
+    The parser stops at the end of the first value, so the text is read as the only item of a list.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), F.col(column), F.lit("]")))
+    return listed.isNotNull() & F.try_variant_get(listed, "$[1]", "variant").isNull()
+
+
 def parse_explore(explore: DataFrame) -> DataFrame:
     """Add ``matches`` (NULL when the body is not valid JSON or lacks the array)."""
-    return explore.withColumn("matches", F.from_json("body", EXPLORE_BODY).getField("explore_vintage")
-                              .getField("matches"))
+    valid = F.when(is_json("body"), F.col("body"))
+    return explore.withColumn("matches", F.from_json(valid, EXPLORE_BODY).getField("explore_vintage").getField("matches"))
 
 
 def explode_matches(explore: DataFrame) -> DataFrame:
@@ -150,7 +159,7 @@ def image_url(vintage: Column) -> Column:
 
 def latest_details(details: DataFrame) -> DataFrame:
     """Per vintage id: the valid detail body with the latest fetched_at (ties: greatest body)."""
-    valid = details.filter(F.expr("try_parse_json(body) IS NOT NULL"))
+    valid = details.filter(is_json("body"))
     d = valid.groupBy("vintage_id").agg(F.max_by("body", F.struct("fetched_at", "body")).alias("body"))
     return d.select("vintage_id", F.from_json("body", DETAIL_BODY).getField("vintage").alias("detail"))
 

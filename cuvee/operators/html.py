@@ -27,7 +27,7 @@ from cuvee.session import ship_package, spread
 
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param",
         "source", "track", "wbr", "keygen"}
-DROP_CONTENT = {"script", "style", "template", "noscript"}
+DROP_CONTENT = {"script", "style"}
 _P_CLOSERS = {"address", "article", "aside", "blockquote", "details", "div", "dl", "fieldset",
               "figcaption", "figure", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6", "header",
               "hgroup", "hr", "main", "menu", "nav", "ol", "p", "pre", "section", "table", "ul"}
@@ -84,7 +84,8 @@ def _esc_text(s: str) -> str:
 
 
 def _esc_attr(s: str) -> str:
-    return _esc_text(s).replace('"', "&quot;")
+    # Written as references, line breaks and tabs survive the XML parser.
+    return _esc_text(s).replace('"', "&quot;").replace("\n", "&#10;").replace("\r", "&#13;").replace("\t", "&#9;")
 
 
 class _Repair(HTMLParser):
@@ -170,6 +171,8 @@ class _Repair(HTMLParser):
             self._emit(f"<{tag}{text}>")
 
     def handle_startendtag(self, tag, attrs):
+        if tag in DROP_CONTENT:  # nothing follows that would have to be skipped
+            return
         self.handle_starttag(tag, attrs)
         if not self.skip and tag not in VOID and self.stack and self.stack[-1][0] == tag.replace(":", "_"):
             self._close_top()
@@ -195,7 +198,11 @@ class _Repair(HTMLParser):
 
 
 def repair_html(html: str | None, blocks: dict[str, list] | None = None) -> tuple[str | None, dict]:
-    """Well-formed XML of an HTML page (wrapped in ``<doc>``) and the captured blocks."""
+    """Well-formed XML of an HTML page (wrapped in ``<doc>``) and the captured blocks.
+
+    Both are null for a null page, and for one that the tokenizer gives up on: part of a page is never
+    taken for the whole.
+    """
     blocks = blocks or {}
     if html is None:
         return None, {k: None for k in blocks}
@@ -203,15 +210,12 @@ def repair_html(html: str | None, blocks: dict[str, list] | None = None) -> tupl
     try:
         p.feed(html)
         xml = p.finish()
-    except Exception:  # the tokenizer gives up on pathological input; keep what was read
-        while p.stack:
-            p._close_top()
-        xml = "<doc>" + "".join(p.out) + "</doc>"
+    except (AssertionError, ValueError):
+        return None, {k: None for k in blocks}
     return xml, p.fragments
 
 
-def to_xml(pages: DataFrame, blocks: dict[str, str] | None = None, keep_html: bool = False,
-           min_partitions: int | None = None) -> DataFrame:
+def to_xml(pages: DataFrame, blocks: dict[str, str] | None = None, keep_html: bool = False) -> DataFrame:
     """Add ``xml`` (repaired page) and one ``array<string>`` column per block path.
 
     Filter pages *before* this step: Catalyst cannot push predicates through it.
@@ -223,11 +227,7 @@ def to_xml(pages: DataFrame, blocks: dict[str, str] | None = None, keep_html: bo
     parsed = {k: parse_block_path(v) for k, v in blocks.items()}
     spark = pages.sparkSession
     ship_package(spark)
-    if min_partitions:
-        if not pages.isStreaming and pages.rdd.getNumPartitions() < min_partitions:
-            pages = pages.repartition(min_partitions)
-    else:
-        pages = spread(pages)
+    pages = spread(pages)
     out_fields = [f for f in pages.schema.fields if keep_html or f.name != "html"]
     schema = T.StructType(out_fields + [T.StructField("xml", T.StringType())]
                           + [T.StructField(k, T.ArrayType(T.StringType())) for k in blocks])

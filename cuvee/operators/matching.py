@@ -10,13 +10,14 @@ and larger dictionaries are scored chunk by chunk with the same exact result.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cuvee.functions.similarity import TermIndex
 from cuvee.functions.text import normalize_term, py_strip
-from cuvee.session import ship_package
 from cuvee.operators.blends import blend_components_delimited, blend_components_percent
+from cuvee.operators.components import connected_components
+from cuvee.session import ship_package
 
 # Largest number of dictionary terms shipped to a scoring task at once.
 MAX_BROADCAST_TERMS = 200_000
@@ -178,33 +179,19 @@ def entry_terms(grapes: DataFrame) -> DataFrame:
     return t.filter(F.col("term").isNotNull() & (F.col("term") != "")).distinct()
 
 
-def synonym_groups(grapes: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """(id, group_id, group_size): connected components of entries sharing a term.
+def synonym_groups(grapes: DataFrame) -> DataFrame:
+    """(id, group_id, group_size): entries that share a term, directly or over any number of others.
 
-    Label propagation on the entry–term graph: each round gives every term the
-    smallest label of its entries and every entry the smallest label of its
-    terms, until no label changes. Labels are checkpointed each round to keep
-    the lineage short.
+    Every entry is linked to the smallest id that has one of its terms; groups are the connected
+    components, named by their smallest id.
     """
-    from cuvee.session import work_dir
-    work_dir(grapes.sparkSession)
-    edges = entry_terms(grapes).cache()
-    labels = grapes.select("id", F.col("id").alias("label"))
-    for _ in range(max_rounds):
-        term_label = edges.join(labels, "id").groupBy("term").agg(F.min("label").alias("tl"))
-        new = (edges.join(term_label, "term").groupBy("id").agg(F.min("tl").alias("nl")))
-        new = labels.join(new, "id", "left").select(
-            "id", F.least(F.col("label"), F.coalesce("nl", "label")).alias("label"),
-            (F.col("nl") < F.col("label")).alias("changed"))
-        new = new.checkpoint(eager=True)
-        if new.filter("changed").limit(1).count() == 0:
-            labels = new.select("id", "label")
-            break
-        labels = new.select("id", "label")
-    edges.unpersist()
-    w = Window.partitionBy("label")
-    return labels.select("id", F.col("label").alias("group_id"),
-                         F.count("*").over(w).alias("group_size"))
+    terms = entry_terms(grapes)
+    first = terms.groupBy("term").agg(F.min("id").alias("first"))
+    groups = connected_components(terms.join(first, "term"), "id", "first")
+    labels = grapes.select("id").join(groups.withColumnRenamed("node", "id"), "id", "left").select(
+        "id", F.coalesce("root", "id").alias("group_id"))
+    return labels.join(labels.groupBy("group_id").agg(F.count("*").alias("group_size")), "group_id").select(
+        "id", "group_id", "group_size")
 
 
 # Dictionary merge -------------------------------------------------------------

@@ -10,7 +10,7 @@ from cuvee.session import work_dir
 
 
 def with_ordinal(df: DataFrame, order: list, name: str, start: int = 1) -> DataFrame:
-    """Add ``name`` = ``start``, ``start + 1``, … following ``order``.
+    """Add ``name`` = ``start``, ``start + 1``, … following ``order`` (any order if it is empty).
 
     The rows are range-partitioned and sorted, then materialized with a reliable
     checkpoint so that the per-partition row counts stay valid; the counts (one
@@ -19,7 +19,7 @@ def with_ordinal(df: DataFrame, order: list, name: str, start: int = 1) -> DataF
     """
     spark: SparkSession = df.sparkSession
     work_dir(spark)
-    sorted_df = (df.orderBy(*order)
+    sorted_df = ((df.orderBy(*order) if order else df)
                  .withColumn("_mid", F.monotonically_increasing_id())
                  .withColumn("_pid", F.spark_partition_id()))
     sorted_df = sorted_df.checkpoint(eager=True)

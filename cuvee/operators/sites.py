@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cuvee.functions.text import py_strip, slug
+from cuvee.functions.text import py_float_text, py_strip, slug
 from cuvee.operators.html import explode_blocks, to_xml, xp, xp_exists, xp_first, xp_nth
 from cuvee.schemas import LISTING_TEXT_COLUMNS
 
@@ -90,7 +90,7 @@ def twil_fields(x: Column, url: Column) -> dict[str, Column]:
         "vintage": xp_first(x, "//span[@itemprop='productionDate']/text()"),
         "winery": xp_first(x, "//span[@itemprop='brand']/text()"),
         "country": F.lit("france"),
-        "region": xp_nth(x, "//div[@class='breadcrumbs hidden-xs']/ul/li/a/text()", 2),
+        "region": xp_first(x, "(//div[@class='breadcrumbs hidden-xs']/ul/li/a)[3]/text()"),
         "bottle_size": _before_last_cl(xp_nth(x, f"{badge}/text()", -1)),
         "appellation": xp_first(x, "//a[@class='default_color']/text()"),
         "ranking": xp_first(x, "//div[@class='col-md-6 col-xs-6 rate-stars']/div/div/div/@data-rateit-value"),
@@ -189,7 +189,7 @@ def idealwine_items(items: Column) -> Column:
         xp_first(f, "/li/strong/text()").alias("label"),
         xp_first(f, "/li/text()").alias("value"),
         py_strip(F.array_join(F.slice(F.concat(xp(f, "/li//*/text()"), F.array(F.lit(None).cast("string"))),
-                                      2, 1 << 20), "")).alias("texts"),
+                                      2, F.size(xp(f, "/li//*/text()")) + 1), "")).alias("texts"),
     ))
 
 
@@ -208,7 +208,7 @@ def idealwine_fields(x: Column, url: Column, items: Column) -> dict[str, Column]
     legends = F.filter(xp(x, "//ul[@class='description-1-legends']/li/text()"), lambda s: s.contains("L"))
     qty = py_strip(F.split_part(last("Quantité"), F.lit(NBSP), F.lit(1))).try_cast("long")
     lot = F.replace(xp_first(x, "//span[@id='input_prix']/text()"), F.lit(" "), F.lit("")).try_cast("long")
-    price = F.try_divide(lot.cast("double"), qty.cast("double")).cast("string")
+    price = py_float_text(F.try_divide(lot.cast("double"), qty.cast("double")))
     return {
         "website_id": F.substring_index(F.substring_index(url, "/", -1), "-", 2),
         "name": xp_first(x, "//div[@class='description-1']//h1/text()"),

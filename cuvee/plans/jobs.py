@@ -18,7 +18,7 @@ from cuvee.operators import cleaning, listings, sites
 from cuvee.operators.matching import merge_dictionary
 from cuvee.operators.reviews import flatten_app_reviews, train_rating_model
 from cuvee.schemas import LISTING_TEXT_COLUMNS, SHOP_PAGES
-from cuvee.sources import sinks
+from cuvee.sources import files, sinks
 from cuvee.sources.tables import read_table
 
 
@@ -38,6 +38,18 @@ def clean_to_table(spark: SparkSession, tables: str, target: str, quarantine: st
         sinks.store_checked(checked.drop("issues") if "issues" in checked.columns else checked, target, quarantine)
 
 
+def append_catalog_listings(spark: SparkSession, tables: str, target: str) -> None:
+    """Append the French listing row of every stored catalog match, with new ids, to the listing table."""
+    rows = C.listing_fr(read_table(spark, tables, "explore_pages"), read_table(spark, tables, "vintage_details"))
+    sinks.append_rows(rows, target, partition_by=None)
+
+
+def store_raw_listings(spark: SparkSession, tables: str, target: str, quarantine: str) -> None:
+    """Store raw listings that fit their columns, and quarantine the others with the reason."""
+    checked = cleaning.validate_rows(read_table(spark, tables, "raw_bottles"), LISTING_TEXT_COLUMNS).drop("id")
+    sinks.store_checked(checked, target, quarantine)
+
+
 def export_catalog(spark: SparkSession, tables: str, path: str) -> None:
     """The 14-column catalog as CSV with a header; lists as JSON text."""
     sinks.export_csv(C.flatten_catalog(read_table(spark, tables, "explore_pages")), path)
@@ -58,14 +70,13 @@ def red_wines_to_jdbc(spark: SparkSession, tables: str, url: str, table: str, ba
 def merge_current_listings(spark: SparkSession, raw_path: str, current_root: str) -> str:
     """Merge raw rows appended since the last merge into a new version of the current table.
 
-    ``current_root`` holds ``v=<n>`` versions and a ``_state.json`` with the version
+    ``current_root`` holds ``v=<n>`` versions and a ``state.json`` with the version
     and the largest raw id merged so far. Returns the path of the new version.
     """
-    state_file = os.path.join(current_root, "_state.json")
+    state_file = f"{current_root}/state.json"
     state = {"version": 0, "last_id": None}
-    if os.path.exists(state_file):
-        with open(state_file) as f:
-            state = json.load(f)
+    if files.exists(spark, state_file):
+        state = json.loads(files.read_text(spark, state_file))
     raw = spark.read.parquet(raw_path)
     new = raw if state["last_id"] is None else raw.filter(F.col("id") > state["last_id"])
     last_id = new.agg(F.max("id")).first()[0]
@@ -78,9 +89,7 @@ def merge_current_listings(spark: SparkSession, raw_path: str, current_root: str
     version = state["version"] + 1
     out = os.path.join(current_root, f"v={version}")
     merged.write.mode("overwrite").parquet(out)
-    os.makedirs(current_root, exist_ok=True)
-    with open(state_file, "w") as f:
-        json.dump({"version": version, "last_id": max(last_id, state["last_id"] or last_id)}, f)
+    files.write_text(spark, state_file, json.dumps({"version": version, "last_id": max(last_id, state["last_id"] or last_id)}))
     return out
 
 
@@ -92,10 +101,12 @@ def new_dictionary_version(spark: SparkSession, tables: str, target: str) -> Non
 
 
 def append_grape_entries(spark: SparkSession, tables: str, target: str) -> None:
-    """Append crawled grape entries with ordinal ids after the current largest id."""
+    """Append crawled grape entries with ordinal ids after the largest id of dictionary and target."""
     from cuvee.operators.ordinal import with_ordinal
-    existing = read_table(spark, tables, "grape_entries")
-    start = (existing.agg(F.max("id")).first()[0] or 0) + 1
+    known = read_table(spark, tables, "grape_entries").select("id")
+    if files.exists(spark, target):
+        known = known.union(spark.read.parquet(target).select("id"))
+    start = (known.agg(F.max("id")).first()[0] or 0) + 1
     crawled = sites.extract_grapes(read_table(spark, tables, "shop_pages", SHOP_PAGES))
     rows = with_ordinal(crawled, ["page_id", "pos"], "id", start).select(
         "id", "name", "code", "variants", F.lit(None).cast("boolean").alias("verified"))

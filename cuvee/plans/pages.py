@@ -92,3 +92,8 @@ def extraction_coverage(spark: SparkSession, tables: str) -> DataFrame:
     """Per output website and listing column: pages, filled values and their share."""
     from cuvee.operators.listings import extraction_coverage as coverage
     return coverage(crawl_all(spark, tables))
+
+
+def resolved_products(spark: SparkSession, tables: str) -> DataFrame:
+    """Product links with the stored page that answers each."""
+    return links.resolved_links(_pages(spark, tables))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -42,11 +43,13 @@ _LOCAL_WORK: dict[str, str] = {}
 def work_dir(spark: SparkSession) -> str:
     """Shared folder for checkpoints, stream state and job outputs.
 
-    Uses ``spark.checkpoint.dir`` as the cluster names it. Only when the session
-    has none (a local run) a fresh folder is created once per process.
+    Uses ``spark.checkpoint.dir`` as the cluster names it. Only a session with a
+    ``local`` master may do without: a fresh folder is then created once per process.
     """
     sc = spark.sparkContext
     conf = sc.getConf().get("spark.checkpoint.dir", None)
+    if not conf and not re.fullmatch(r"local(\[.*\])?", sc.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     if not conf:
         conf = _LOCAL_WORK.get("dir")
         if conf is None:
@@ -97,14 +100,10 @@ def spread(df):
 
     A small table stored as one Parquet row group scans as one partition; when
     the input has fewer partitions than the cluster has cores it is
-    repartitioned round-robin and cached. The cache keeps later filters on
-    derived columns from being pushed below the repartition (back into the
-    single scan task) and is only ever taken of such small inputs. Large inputs
-    (many files or row groups) and streams pass through untouched.
+    repartitioned round-robin. Nothing is cached. Inputs with more partitions
+    and streams pass through untouched; results never depend on it.
     """
     if df.isStreaming:
         return df
     target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target).cache()
-    return df
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
