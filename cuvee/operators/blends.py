@@ -60,10 +60,9 @@ def _form(applies: Column, pct: Column, name: Column) -> Column:
     return F.struct(applies.alias("applies"), pct.alias("pct"), name.alias("name"))
 
 
-def delimited_component(token: Column) -> Column:
-    """struct(pct double, grape string) of one delimited-blend token."""
+def _read_forms(token: Column) -> Column:
+    """The token, its number of '%', and what each of the five percentage forms reads in it."""
     t = F.replace(token, F.lit(","), F.lit("."))
-    n = _pct_count(t)
     # Form 1: '(X%)'.
     x1 = F.regexp_extract(t, r"\(([^()]*)%\)", 1)
     f1 = _form(t.rlike(r"\(([^()]*)%\)"), x1, F.split_part(t, F.concat(F.lit("("), x1, F.lit("%)")), F.lit(1)))
@@ -72,8 +71,8 @@ def delimited_component(token: Column) -> Column:
 
     def ranged(sep: str) -> Column:
         pat = f"({_NUM}){sep}({_NUM})"
-        lo = F.regexp_extract(t, pat, 1).cast("double")
-        hi = F.regexp_extract(t, pat, 2).cast("double")
+        lo = F.regexp_extract(t, pat, 1).try_cast("double")
+        hi = F.regexp_extract(t, pat, 2).try_cast("double")
         after = F.split_part(t, F.lit("%"), F.lit(2))
         before = F.regexp_extract(t, f"^(.*?){pat}", 1)
         name = F.when(py_strip(after) == "", before).otherwise(after)
@@ -86,26 +85,39 @@ def delimited_component(token: Column) -> Column:
     first = F.regexp_extract(t, r"([-+]?[0-9]*\.[0-9]+|[0-9]+)", 1)
     f5 = _form(t.endswith("%"), first, F.regexp_extract(t, r"(?s)^(.*?)(?:[-+]?[0-9]*\.[0-9]+|[0-9]+|%$)", 1))
 
-    forms = [f1, f2, f3, f4, f5]
-    valid = [f.applies & py_strip(f.pct).rlike(_VALID_PCT) for f in forms]
-    winner = F.when(valid[0], f1)
-    for v, f in zip(valid[1:], forms[1:]):
-        winner = winner.when(v, f)
-    # No valid percentage: the last form that applied names the grape.
-    last = F.when(f5.applies, f5).when(f4.applies, f4).when(f3.applies, f3).otherwise(f2)
-    chosen_pct = F.when(F.greatest(*valid), py_strip(winner.getField("pct")).cast("double"))
-    chosen_name = F.coalesce(winner.getField("name"), last.getField("name"))
-    plain = py_strip(py_title(t))
-    return (
-        F.when(n == 0, F.struct(F.lit(None).cast("double").alias("pct"), plain.alias("grape")))
-        .when(n > 1, F.struct(F.lit(None).cast("double").alias("pct"), plain.alias("grape")))
-        .otherwise(F.struct(chosen_pct.alias("pct"), _clean_name(chosen_name).alias("grape")))
-    )
+    return F.struct(t.alias("t"), _pct_count(t).alias("n"), F.array(f1, f2, f3, f4, f5).alias("forms"))
+
+
+def _choose_form(read: Column) -> Column:
+    """The first form with a valid percentage, or else the last one that applied."""
+    forms = F.filter(read.getField("forms"), lambda f: f.getField("applies"))
+    valid = F.filter(forms, lambda f: py_strip(f.getField("pct")).rlike(_VALID_PCT))
+    return F.struct(read.getField("t").alias("t"), read.getField("n").alias("n"),
+                    F.get(valid, 0).getField("pct").alias("pct"),
+                    F.coalesce(F.get(valid, 0), F.element_at(forms, -1)).getField("name").alias("name"))
+
+
+def _component(chosen: Column) -> Column:
+    one = chosen.getField("n") == 1
+    return F.struct(F.when(one, py_strip(chosen.getField("pct")).try_cast("double")).alias("pct"),
+                    F.when(one, _clean_name(chosen.getField("name"))).otherwise(
+                        py_strip(py_title(chosen.getField("t")))).alias("grape"))
+
+
+def _components(tokens: Column) -> Column:
+    # Three passes over the array: each names what the next one uses several times, so that no
+    # expression is repeated in the plan.
+    return F.transform(F.transform(F.transform(tokens, _read_forms), _choose_form), _component)
+
+
+def delimited_component(token: Column) -> Column:
+    """struct(pct double, grape string) of one delimited-blend token."""
+    return F.get(_components(F.array(token)), 0)
 
 
 def delimited_components_array(col: Column) -> Column:
     """array<struct<pct, grape>> of a delimited blend, in token order."""
-    return F.transform(delimited_tokens_array(col), delimited_component)
+    return _components(delimited_tokens_array(col))
 
 
 def percent_components_array(col: Column) -> Column:
@@ -138,7 +150,7 @@ def percent_components_array(col: Column) -> Column:
     number_first = F.transform(
         F.sequence(F.lit(1), F.greatest(stop, F.lit(1))),
         lambda i: F.struct(
-            F.when(i == 1, py_strip(piece(F.lit(0)))).otherwise(F.get(digits, i - 1)).cast("double").alias("pct"),
+            F.when(i == 1, py_strip(piece(F.lit(0)))).otherwise(F.get(digits, i - 1)).try_cast("double").alias("pct"),
             trim_outer(py_title(py_strip(base(piece(i), F.when(F.get(has, i), F.get(digits, i)).otherwise(F.lit("")))))).alias("grape"),
         ),
     )
@@ -146,7 +158,7 @@ def percent_components_array(col: Column) -> Column:
     name_first = F.transform(
         F.filter(F.sequence(F.lit(0), n - 1), lambda i: F.get(has, i)),
         lambda i: F.struct(
-            F.get(digits, i).cast("double").alias("pct"),
+            F.get(digits, i).try_cast("double").alias("pct"),
             trim_outer(F.regexp_replace(
                 py_title(py_strip(F.translate(base(piece(i), F.get(digits, i)), "()", "  "))),
                 r"(?<![0-9]),(?![0-9])", "")).alias("grape"),
