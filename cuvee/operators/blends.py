@@ -200,3 +200,29 @@ def blend_components_delimited(listings: DataFrame) -> DataFrame:
 def blend_components_percent(listings: DataFrame) -> DataFrame:
     """(id, pos, pct, grape) of percent-split blends."""
     return _explode(listings, "id", percent_components_array(F.col("grape")), ["pct", "grape"])
+
+
+def retailer_components(listings: DataFrame) -> DataFrame:
+    """(id, website, grape, parts): each listing's components, read the way its retailer writes blends."""
+    from cuvee.functions.text import null_if_missing
+    parts = F.when(F.col("website") == "idealwine", percent_components_array(F.col("grape"))).otherwise(
+        delimited_components_array(null_if_missing(F.col("grape"))))
+    return listings.select("id", "website", "grape", parts.alias("parts"))
+
+
+def blend_share_check(listings: DataFrame) -> DataFrame:
+    """Listings of vinsfins and idealwine whose stated percentages do not total exactly 100.
+
+    Percentages are added as decimals. Listings that state none are left out.
+    """
+    rows = retailer_components(listings.filter(F.col("website").isin("vinsfins", "idealwine")))
+    stated = F.filter(F.col("parts.pct"), lambda p: p.isNotNull())
+    exact = F.aggregate(F.col("stated"), F.lit(0).cast("decimal(38,10)"),
+                        lambda total, p: F.try_add(total, p.try_cast("decimal(38,10)")).try_cast("decimal(38,10)"))
+    # Digits that no decimal holds are added as doubles.
+    rough = F.aggregate(F.col("stated"), F.lit(0.0), lambda total, p: total + p)
+    out = rows.withColumn("stated", stated).select(
+        "id", "website", "grape", F.size("parts").cast("long").alias("components"),
+        (F.size("parts") - F.size("stated")).cast("long").alias("without_pct"),
+        F.coalesce(exact.cast("double"), rough).alias("total"))
+    return out.filter((F.col("components") > F.col("without_pct")) & (F.col("total") != 100))

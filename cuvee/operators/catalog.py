@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cuvee.functions.payloads import read_json
 from cuvee.schemas import DETAIL_BODY, EXPLORE_BODY
 
 PNG_MAGIC = "89504E470D0A1A0A"
@@ -34,7 +35,8 @@ def is_json(column: str) -> Column:
 def parse_explore(explore: DataFrame) -> DataFrame:
     """Add ``matches`` (NULL when the body is not valid JSON or lacks the array)."""
     valid = F.when(is_json("body"), F.col("body"))
-    return explore.withColumn("matches", F.from_json(valid, EXPLORE_BODY).getField("explore_vintage").getField("matches"))
+    parsed = read_json(valid, EXPLORE_BODY, printed=("year",))
+    return explore.withColumn("matches", parsed.getField("explore_vintage").getField("matches"))
 
 
 def explode_matches(explore: DataFrame) -> DataFrame:
@@ -161,7 +163,7 @@ def latest_details(details: DataFrame) -> DataFrame:
     """Per vintage id: the valid detail body with the latest fetched_at (ties: greatest body)."""
     valid = details.filter(is_json("body"))
     d = valid.groupBy("vintage_id").agg(F.max_by("body", F.struct("fetched_at", "body")).alias("body"))
-    return d.select("vintage_id", F.from_json("body", DETAIL_BODY).getField("vintage").alias("detail"))
+    return d.select("vintage_id", read_json(F.col("body"), DETAIL_BODY).getField("vintage").alias("detail"))
 
 
 def best_images(images: DataFrame) -> DataFrame:
@@ -251,16 +253,25 @@ def image_audit(images: DataFrame) -> DataFrame:
 
 
 def missing_details(explore: DataFrame, details: DataFrame, images: DataFrame) -> DataFrame:
-    """Vintages that still need a detail request or an image download."""
-    vint = first_seen_matches(explore).select("vintage_id", image_url(F.col("m.vintage")).alias("img_url"))
-    have_detail = (details.filter(F.from_json("body", DETAIL_BODY).getField("vintage").isNotNull())
+    """Vintages that still need a detail request or an image download.
+
+    The matches of one vintage can name different images; ``img_url`` is the first one without a
+    download, or the first of all if none is missing.
+    """
+    m = explode_matches(explore).select(
+        F.col("m.vintage.id").alias("vintage_id"), image_url(F.col("m.vintage")).alias("img_url"),
+        F.struct("page", "fetch_id", "pos").alias("seen")).filter(F.col("vintage_id").isNotNull())
+    have_detail = (details.filter(is_json("body") & F.from_json("body", DETAIL_BODY).getField("vintage").isNotNull())
                    .select("vintage_id").distinct().withColumn("has_detail", F.lit(True)))
     have_image = (images.filter(is_image(F.col("img_content"))).select("img_url").distinct()
                   .withColumn("has_image", F.lit(True)))
-    out = vint.join(have_detail, "vintage_id", "left").join(have_image, "img_url", "left")
-    out = out.select("vintage_id", "img_url",
-                     F.col("has_detail").isNull().alias("need_detail"),
-                     (F.col("img_url").isNotNull() & F.col("has_image").isNull()).alias("need_image"))
+    missing = F.col("img_url").isNotNull() & F.col("has_image").isNull()
+    g = m.join(have_image, "img_url", "left").groupBy("vintage_id").agg(
+        F.min_by("img_url", F.when(missing, F.col("seen"))).alias("first_missing"),
+        F.min_by("img_url", F.when(F.col("img_url").isNotNull(), F.col("seen"))).alias("first_url"))
+    out = g.join(have_detail, "vintage_id", "left").select(
+        "vintage_id", F.coalesce("first_missing", "first_url").alias("img_url"),
+        F.col("has_detail").isNull().alias("need_detail"), F.col("first_missing").isNotNull().alias("need_image"))
     return out.filter(F.col("need_detail") | F.col("need_image"))
 
 

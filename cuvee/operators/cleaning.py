@@ -100,8 +100,10 @@ def clean_viticulture(col: Column) -> Column:
 
 
 def _finish(df: DataFrame) -> DataFrame:
-    """Sentinels again after the rules, then the storage checks."""
+    """Sentinels again after the rules, then the storage checks; ``issues`` lists doubts about a kept row."""
     out = normalize_nulls(df)
+    if "issues" not in out.columns:
+        out = out.withColumn("issues", F.array().cast("array<string>"))
     return validate_rows(out)
 
 

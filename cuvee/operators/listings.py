@@ -6,10 +6,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cuvee.functions.text import MISSING_SPELLINGS, all_digits, name_key
+from cuvee.functions.text import MISSING_SPELLINGS, all_digits, name_key, py_strip, py_title
 from cuvee.operators import cleaning
-from cuvee.session import spread
+from cuvee.operators.components import connected_components
+from cuvee.operators.similar_names import similar_names
 from cuvee.schemas import FRENCH_LISTING_COLUMNS, LISTING_FIELD_COLUMNS, LISTING_TEXT_COLUMNS
+from cuvee.session import work_dir
 
 _NUMBER = r"([0-9]+(?:\.[0-9]+)?)"
 
@@ -20,19 +22,24 @@ def first_number(col: Column) -> Column:
     return F.when(s.rlike("[0-9]"), F.regexp_extract(s, _NUMBER, 1))
 
 
-def cleaned_all(raw: DataFrame, grapes: DataFrame) -> DataFrame:
-    """Accepted cleaned rows of every retailer; twil rows only lose their missing values."""
+def checked_all(raw: DataFrame, grapes: DataFrame) -> DataFrame:
+    """Cleaned rows of every retailer with check columns; twil rows only lose their missing values."""
     twil = cleaning.normalize_nulls(cleaning.filter_website(raw, "twil"))
     twil = cleaning.validate_rows(twil).withColumnRenamed("id", "source_id")
     parts = [cleaning.clean_millesima(raw), cleaning.clean_vinsfins(raw),
              cleaning.clean_idealwine(raw, grapes), twil]
     out = None
     for p in parts:
-        p = cleaning.accepted(p).select(*cleaning.CLEANED_COLUMNS)
+        p = p.select(*cleaning.CLEANED_COLUMNS, "long_columns", "rejected")
         out = p if out is None else out.unionByName(p)
     return out
 
 
+def cleaned_all(raw: DataFrame, grapes: DataFrame) -> DataFrame:
+    """Accepted cleaned rows of every retailer."""
+    return cleaning.accepted(checked_all(raw, grapes))
+
+
 def typed_view(raw: DataFrame, grapes: DataFrame) -> DataFrame:
     """One typed row per kept listing: decimal price, liters, integer vintage, numeric alcohol."""
     c = cleaned_all(raw, grapes)
@@ -215,53 +222,59 @@ def listing_name_key(col: Column) -> Column:
     return F.regexp_replace(name_key(col), r"[^\p{L}\p{N}]+", " ")
 
 
-def trigram_items(raw: DataFrame) -> DataFrame:
-    """Distinct (website, name) items with their sets of 3-character substrings."""
-    items = raw.filter(F.col("name").isNotNull()).select("website", listing_name_key(F.col("name")).alias("name"))
-    items = items.distinct().filter(F.length("name") >= 3)
-    grams = F.array_distinct(F.transform(F.sequence(F.lit(1), F.length("name") - 2),
-                                         lambda i: F.substring(F.col("name"), i, 3)))
-    return items.withColumn("grams", grams)
+def name_items(raw: DataFrame) -> DataFrame:
+    """Distinct (website, name) comparison keys of named listings."""
+    return raw.filter(F.col("name").isNotNull()).select("website", listing_name_key(F.col("name")).alias("name")).distinct()
 
 
-def near_duplicates(raw: DataFrame, threshold: float = 0.8, bands: int = 20, rows: int = 5) -> DataFrame:
-    """Pairs of names at different retailers with 3-gram Jaccard similarity >= ``threshold``.
+def near_duplicates(raw: DataFrame, threshold: float = 0.8) -> DataFrame:
+    """All pairs of names at different retailers with a 3-gram Jaccard similarity >= ``threshold``."""
+    return similar_names(name_items(raw), threshold)
 
-    Candidates come from banded MinHash (``bands`` × ``rows`` hash functions, all
-    native ``xxhash64``): two items become a candidate when one band of their
-    signatures is equal, which for similarity 0.8 happens with probability
-    1 - (1 - 0.8^rows)^bands (over 0.999 by default). Each candidate pair is then
-    verified with its exact Jaccard similarity, so every returned pair is true.
+
+def same_wines(raw: DataFrame, threshold: float = 0.8) -> DataFrame:
+    """(id, website, wine, websites, listings) of named listings.
+
+    Listings are of one wine when a chain of near-duplicate names at different retailers links them;
+    the wine is labelled with its smallest name key.
     """
-    from cuvee.session import work_dir
     work_dir(raw.sparkSession)
-    items = trigram_items(spread(raw))
-    # MinHash signature: per item and hash seed, the smallest hash of its grams. The
-    # grams are exploded so that the hashing runs in generated code, and the minima
-    # are partial aggregates combined map-side.
-    grams = items.select("website", "name", F.explode("grams").alias("g"))
-    n = bands * rows
-    mins = grams.groupBy("website", "name").agg(*[F.min(F.xxhash64("g", F.lit(s))).alias(f"h{s}") for s in range(n)])
-    items = items.join(mins.select("website", "name", F.array(*[F.col(f"h{s}") for s in range(n)]).alias("sig")),
-                       ["website", "name"])
-    band_keys = F.transform(F.sequence(F.lit(0), F.lit(bands - 1)), lambda b: F.struct(
-        b.alias("band"), F.xxhash64(F.slice(F.col("sig"), b * rows + 1, rows)).alias("key")))
-    items = items.withColumn("item", F.xxhash64("website", "name")).select("item", "website", "name", "grams", "sig")
-    items = items.checkpoint(eager=True)
-    buckets = items.select("item", "website", F.explode(band_keys).alias("bk")).select(
-        "item", "website", "bk.band", "bk.key")
-    a, b = buckets.alias("a"), buckets.alias("b")
-    cand = (a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.key") == F.col("b.key"))
-                   & (F.col("a.website") < F.col("b.website")))
-            .select(F.col("a.item").alias("ia"), F.col("b.item").alias("ib")).distinct())
-    cand = cand.checkpoint(eager=True)
-    left = items.select(F.col("item").alias("ia"), F.col("website").alias("website_a"), F.col("name").alias("name_a"),
-                        F.col("grams").alias("ga"))
-    right = items.select(F.col("item").alias("ib"), F.col("website").alias("website_b"), F.col("name").alias("name_b"),
-                         F.col("grams").alias("gb"))
-    pairs = cand.join(left, "ia").join(right, "ib").drop("ia", "ib")
-    j = F.size(F.array_intersect("ga", "gb")) / F.size(F.array_union("ga", "gb"))
-    return pairs.withColumn("jaccard", j).filter(F.col("jaccard") >= threshold).drop("ga", "gb")
+    named = raw.filter(~F.col("name").isin(list(MISSING_SPELLINGS))).select(
+        "id", "website", listing_name_key(F.col("name")).alias("key")).filter(F.length("key") >= 3)
+    items = named.groupBy("website", "key").agg(F.count("*").alias("n")).checkpoint()
+
+    def node(website: str, key: str) -> Column:
+        return F.concat_ws("\n", key, website)  # keys hold no line breaks
+
+    pairs = similar_names(items.select("website", F.col("key").alias("name")), threshold)
+    links = pairs.select(node("website_a", "name_a").alias("a"), node("website_b", "name_b").alias("b"))
+    roots = connected_components(links, "a", "b")
+    items = items.withColumn("node", node("website", "key")).join(roots, "node", "left").withColumn(
+        "root", F.coalesce("root", "node")).checkpoint()
+    wines = items.groupBy("root").agg(F.min("key").alias("wine"), F.countDistinct("website").alias("websites"),
+                                      F.sum("n").alias("listings"))
+    return named.join(items.join(wines, "root").select("website", "key", "wine", "websites", "listings"),
+                      ["website", "key"]).select("id", "website", "wine", "websites", "listings")
+
+
+def complete_countries(typed: DataFrame) -> DataFrame:
+    """(id, website, region, country, filled): a missing country is taken from the listings of the region.
+
+    The most frequent country of the region wins, then the first by code point. Blank texts are missing.
+    """
+    work_dir(typed.sparkSession)
+
+    def present(c: str) -> Column:
+        return F.when(py_strip(F.col(c)) != "", F.col(c))
+
+    rows = typed.select("id", "website", "region", present("country").alias("country"),
+                        name_key(present("region")).alias("key")).checkpoint()
+    counts = rows.filter(F.col("key").isNotNull() & F.col("country").isNotNull()).groupBy(
+        "key", py_title(py_strip(F.col("country"))).alias("name")).agg(F.count("*").alias("n"))
+    usual = counts.groupBy("key").agg(F.min_by("name", F.struct(-F.col("n"), F.col("name"))).alias("usual"))
+    return rows.join(usual, "key", "left").select(
+        "id", "website", "region", F.coalesce("country", "usual").alias("country"),
+        (F.col("country").isNull() & F.col("usual").isNotNull()).alias("filled"))
 
 
 def price_history_split(raw: DataFrame, partitions: int | None = None) -> DataFrame:
@@ -273,7 +286,6 @@ def price_history_split(raw: DataFrame, partitions: int | None = None) -> DataFr
     boundaries (one row per slice) are resolved with windows over slices. No task
     receives all crawls of one product.
     """
-    from cuvee.session import work_dir
     work_dir(raw.sparkSession)
     key = ["website", "website_id"]
     p = partitions or raw.sparkSession.sparkContext.defaultParallelism * 4

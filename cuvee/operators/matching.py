@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from cuvee.functions.similarity import TermIndex
 from cuvee.functions.text import normalize_term, py_strip
-from cuvee.operators.blends import blend_components_delimited, blend_components_percent
+from cuvee.operators.blends import blend_components_delimited, blend_components_percent, retailer_components
 from cuvee.operators.components import connected_components
-from cuvee.session import ship_package
+from cuvee.session import ship_package, spread
 
 # Largest number of dictionary terms shipped to a scoring task at once.
 MAX_BROADCAST_TERMS = 200_000
@@ -132,6 +132,19 @@ def resolve_blend(listings: DataFrame, grapes: DataFrame) -> DataFrame:
     return fuzzy_match(comps, "grape", grapes).select("id", "pos", "pct", "grape", "match", "score")
 
 
+def listing_grapes(raw: DataFrame, grapes: DataFrame, min_score: int = 80) -> DataFrame:
+    """(id, website, grape_id, grape, pct, score): listings and the verified entries that their blends name.
+
+    Components that score below ``min_score`` (1 to 100) link to nothing; shares of one grape are added up.
+    """
+    parts = retailer_components(spread(raw)).select("id", "website", F.inline("parts"))
+    linked = fuzzy_match(parts, "grape", grapes, min_score).filter(F.col("match").isNotNull())
+    entries = dictionary_candidates(grapes).filter(F.col("kind") == "name").select(
+        F.col("entry_id").alias("grape_id"), F.col("name").alias("match"))
+    return linked.join(entries, "match").groupBy("id", "website", "grape_id", F.col("match").alias("grape")).agg(
+        F.sum("pct").alias("pct"), F.max("score").alias("score"))
+
+
 def vocabulary(raw: DataFrame) -> DataFrame:
     """(ord, spelling, occurrences) of parsed grape spellings, in code-point order."""
     from cuvee.operators.ordinal import with_ordinal

@@ -378,6 +378,11 @@ def embedded_products(pages: DataFrame) -> DataFrame:
     x = _with_xml(sp)
     e = x.select("page_id", "website", F.posexplode(xp(F.col("xml"), "//*[@data-product]/@data-product"))
                  .alias("pos", "j"))
+    # The parser drops trailing zeros, so numbers are read a second time as quoted text.
+    outside_strings = r'(?:[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+'
+    quoted = F.regexp_replace("j", rf"\G({outside_strings})(-?[0-9][0-9.eE+-]*+)", '$1"$2"')
     m = e.select("page_id", "website", F.col("pos").cast("int").alias("pos"),
-                 F.from_json("j", "map<string,string>").alias("m"))
-    return m.select("page_id", "website", "pos", F.explode("m").alias("key", "value"))
+                 F.from_json(quoted, "map<string,string>").alias("exact"),
+                 F.explode(F.from_json("j", "map<string,string>")).alias("key", "value"))
+    value = F.when(F.col("value").rlike("^-?[0-9]"), F.col("exact")[F.col("key")]).otherwise(F.col("value"))
+    return m.select("page_id", "website", "pos", "key", value.alias("value"))

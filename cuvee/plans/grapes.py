@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cuvee.operators import matching
+from cuvee.operators import blends, matching
 from cuvee.operators.cleaning import filter_website
 from cuvee.sources.tables import read_table
 
@@ -41,3 +41,11 @@ def grape_share_by_retailer(spark: SparkSession, tables: str) -> DataFrame:
 
 def synonym_groups(spark: SparkSession, tables: str) -> DataFrame:
     return matching.synonym_groups(read_table(spark, tables, "grape_entries"))
+
+
+def grapes_of_listings(spark: SparkSession, tables: str, min_score: int = 80) -> DataFrame:
+    return matching.listing_grapes(read_table(spark, tables, "raw_bottles"), read_table(spark, tables, "grape_entries"), min_score)
+
+
+def doubtful_blends(spark: SparkSession, tables: str) -> DataFrame:
+    return blends.blend_share_check(read_table(spark, tables, "raw_bottles"))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from cuvee.operators import catalog as C
 from cuvee.operators import cleaning, listings, sites
 from cuvee.operators.matching import merge_dictionary
+from cuvee.operators.offers import current_offers
 from cuvee.operators.reviews import flatten_app_reviews, train_rating_model
 from cuvee.schemas import LISTING_TEXT_COLUMNS, SHOP_PAGES
 from cuvee.sources import files, sinks
@@ -35,7 +36,13 @@ def clean_to_table(spark: SparkSession, tables: str, target: str, quarantine: st
     raw = read_table(spark, tables, "raw_bottles")
     grapes = read_table(spark, tables, "grape_entries")
     for checked in (cleaning.clean_millesima(raw), cleaning.clean_vinsfins(raw), cleaning.clean_idealwine(raw, grapes)):
-        sinks.store_checked(checked.drop("issues") if "issues" in checked.columns else checked, target, quarantine)
+        sinks.store_checked(checked, target, quarantine)
+
+
+def publish_offers(spark: SparkSession, tables: str, target: str, quarantine: str) -> None:
+    """Write the current cleaned offer of every shop, and the rows that do not fit, with the reason."""
+    checked = current_offers(read_table(spark, tables, "shop_pages", SHOP_PAGES), read_table(spark, tables, "grape_entries"))
+    sinks.store_checked(checked, target, quarantine, id_col=None)
 
 
 def append_catalog_listings(spark: SparkSession, tables: str, target: str) -> None:

@@ -66,6 +66,14 @@ def near_duplicate_names(spark: SparkSession, tables: str) -> DataFrame:
     return L.near_duplicates(_raw(spark, tables))
 
 
+def same_wines(spark: SparkSession, tables: str) -> DataFrame:
+    return L.same_wines(_raw(spark, tables))
+
+
+def completed_countries(spark: SparkSession, tables: str) -> DataFrame:
+    return L.complete_countries(_typed(spark, tables))
+
+
 # Raw listings collapsed over exact copies of their 20 text columns (DuckDB; NULLs group together).
 DEDUPLICATED_LISTINGS_SQL = (
     "SELECT min(id) AS id, " + ", ".join(L.LISTING_TEXT_COLUMNS) + ", count(*) AS copies FROM raw_bottles "

@@ -97,3 +97,9 @@ def extraction_coverage(spark: SparkSession, tables: str) -> DataFrame:
 def resolved_products(spark: SparkSession, tables: str) -> DataFrame:
     """Product links with the stored page that answers each."""
     return links.resolved_links(_pages(spark, tables))
+
+
+def published_offers(spark: SparkSession, tables: str) -> DataFrame:
+    """The current cleaned offer of every shop."""
+    from cuvee.operators.offers import OFFER_COLUMNS, current_offers
+    return cleaning.accepted(current_offers(_pages(spark, tables), read_table(spark, tables, "grape_entries"))).select(*OFFER_COLUMNS)
