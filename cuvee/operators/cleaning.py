@@ -41,13 +41,14 @@ def long_columns(columns) -> Column:
 def validate_rows(df: DataFrame, columns=None, replace_apostrophes: bool = True) -> DataFrame:
     """Add ``long_columns`` and ``rejected``; replace apostrophes by spaces.
 
-    Lengths are measured before the replacement (it does not change them).
+    Lengths are measured before the replacement (it does not change them). ``rejected`` is a generated
+    column: Spark would push a filter on a computed one below the cleaning rules and run them all again.
     """
     columns = [c for c in (columns or LISTING_TEXT_COLUMNS) if c in df.columns]
     out = df.withColumn("long_columns", long_columns(columns))
     if replace_apostrophes:
         out = out.withColumns({c: F.translate(F.col(c), "'", " ") for c in columns})
-    return out.withColumn("rejected", F.size("long_columns") > 0)
+    return out.select("*", F.explode(F.array(F.size("long_columns") > 0)).alias("rejected"))
 
 
 def accepted(df: DataFrame) -> DataFrame:

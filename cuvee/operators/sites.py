@@ -194,11 +194,9 @@ def idealwine_items(items: Column) -> Column:
 
 
 def idealwine_fields(x: Column, url: Column, items: Column) -> dict[str, Column]:
-    """Field rules of the idealwine lot page template."""
-    it = idealwine_items(items)
-
+    """Field rules of the idealwine lot page template; ``items`` as read by :func:`idealwine_items`."""
     def last(label: str, field: str = "value") -> Column:
-        hits = F.filter(it, lambda p: p.getField("label").contains(label))
+        hits = F.filter(items, lambda p: p.getField("label").contains(label))
         return F.try_element_at(hits, F.lit(-1)).getField(field)
 
     def drop_first(c: Column) -> Column:
@@ -229,6 +227,11 @@ def _with_xml(pages: DataFrame, blocks: dict[str, str] | None = None) -> DataFra
     return to_xml(pages, blocks)
 
 
+def _with_items(pages: DataFrame) -> DataFrame:
+    """Repaired pages with idealwine's description items, read once in a step of their own."""
+    return _with_xml(pages, {"items": IDEALWINE_ITEMS}).withColumn("items", idealwine_items(F.col("items")))
+
+
 def extract_twil(pages: DataFrame, sites=("twil",)) -> DataFrame:
     x = _with_xml(product_pages(pages, list(sites)))
     return x.select(*_listing(twil_fields(F.col("xml"), F.col("url"))))
@@ -245,13 +248,13 @@ def extract_vinsfins(pages: DataFrame) -> DataFrame:
 
 
 def extract_idealwine(pages: DataFrame) -> DataFrame:
-    x = _with_xml(product_pages(pages, ["idealwine"]), {"items": IDEALWINE_ITEMS})
+    x = _with_items(product_pages(pages, ["idealwine"]))
     return x.select(*_listing(idealwine_fields(F.col("xml"), F.col("url"), F.col("items"))))
 
 
 def extract_products(pages: DataFrame) -> DataFrame:
     """Raw listing rows of every retailer's product pages, one repair pass for all sites."""
-    x = _with_xml(product_pages(pages, PRODUCT_SITES), {"items": IDEALWINE_ITEMS})
+    x = _with_items(product_pages(pages, PRODUCT_SITES))
     xml, url, site = F.col("xml"), F.col("url"), F.col("website")
     per_site = {
         "twil": twil_fields(xml, url),
@@ -275,7 +278,7 @@ def extract_products(pages: DataFrame) -> DataFrame:
 def attribute_pairs(pages: DataFrame) -> DataFrame:
     """(page_id, website, pos, label, value) of product page attribute lists, unstripped."""
     pp = product_pages(pages, ["millesima", "vinsfins", "idealwine"])
-    x = _with_xml(pp, {"items": IDEALWINE_ITEMS})
+    x = _with_items(pp)
     xml = F.col("xml")
     dts, dds = xp(xml, f"{MILLESIMA_DL}/dt/text()"), xp(xml, f"{MILLESIMA_DL}/dd/text()")
     n = F.least(F.size(dts), F.size(dds))
@@ -283,7 +286,7 @@ def attribute_pairs(pages: DataFrame) -> DataFrame:
                                                                        F.get(dds, i).alias("value")))
     mill = F.when(n > 0, mill).otherwise(F.array().cast("array<struct<label:string,value:string>>"))
     vins = detail_lines(xp(xml, "//ul[@class='colonne1']/li/text()"))
-    ideal = F.transform(idealwine_items(F.col("items")),
+    ideal = F.transform("items",
                         lambda p: F.struct(p.getField("label").alias("label"), p.getField("value").alias("value")))
     pairs = (F.when(F.col("website") == "millesima", mill).when(F.col("website") == "vinsfins", vins)
              .otherwise(ideal))
