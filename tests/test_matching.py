@@ -65,3 +65,14 @@ def test_empty_dictionary_matches_nothing(spark):
     df = spark.createDataFrame([("merlot",)], "grape string")
     r = matching.fuzzy_match(df, "grape", d).select("match", F.col("score")).first()
     assert (r.match, r.score) == (None, 0)
+
+
+def test_crawled_entries_merge_into_the_dictionary(spark):
+    known = spark.createDataFrame([(4, "Syrah", "old", "shiraz", True), (7, "Gamay", "gamay", "petit gamay", False)],
+                                  "id long, name string, code string, variants string, verified boolean")
+    crawled = spark.createDataFrame(
+        [(1, 2, " SYRAH", "first", "a"), (2, 0, "Syrah", "syrah", None), (2, 3, "Trousseau", "trousseau", "bastardo"), (1, 9, "Béclan", "beclan", None)],
+        "page_id long, pos int, name string, code string, variants string")
+    assert sorted(tuple(r) for r in matching.merge_dictionary(known, crawled).collect()) == [
+        (4, "Syrah", "syrah", "shiraz", True), (7, "Gamay", "gamay", "petit gamay", False),
+        (8, "Béclan", "beclan", None, None), (9, "Trousseau", "trousseau", "bastardo", None)]
