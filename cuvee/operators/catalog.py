@@ -167,10 +167,10 @@ def latest_details(details: DataFrame) -> DataFrame:
 
 
 def best_images(images: DataFrame) -> DataFrame:
-    """Per URL: the longest non-NULL downloaded content."""
+    """Per URL: the longest non-NULL downloaded content (of equally long ones, always the same)."""
     return (images.filter(F.col("img_content").isNotNull())
             .groupBy("img_url")
-            .agg(F.max_by("img_content", F.struct(F.length("img_content"), F.col("img_content"))).alias("img_content")))
+            .agg(F.max_by("img_content", F.struct(F.length("img_content"), F.xxhash64("img_content"))).alias("img_content")))
 
 
 def join_details(matches: DataFrame, details: DataFrame) -> DataFrame:

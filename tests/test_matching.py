@@ -15,6 +15,15 @@ def test_bit_parallel_lcs_equals_dynamic_program(terms, word):
     assert list(idx.scores(word)) == [ratio(lcs_length(t, word), len(t), len(word)) for t in terms]
 
 
+@settings(max_examples=200, deadline=None)
+@given(st.lists(st.text(alphabet="ab", max_size=4), min_size=1, max_size=20), st.text(alphabet="ab", max_size=4), st.sampled_from([0, 95, 97, 99, 110]))
+def test_best_term_is_the_earliest_with_the_highest_score(terms, word, length):
+    terms, word = [t + "c" * length for t in terms], word + "c" * length
+    scores = [ratio(lcs_length(t, word), len(t), len(word)) for t in terms]
+    best = max(scores)
+    assert TermIndex(terms).best(word) == ((scores.index(best), best) if best else (-1, 0))
+
+
 def _dictionary(spark):
     rows = [(1, "Merlot", None, None, True), (2, "Cabernet Franc", None, "", True), (3, "Chenin Blanc", None, None, True),
             (4, "Gewurztraminer", None, None, True), (5, "Poulsard", None, None, True), (6, "Prensal", None, None, True),
