@@ -1,9 +1,11 @@
 """Near-duplicate embeddings, found by counting collisions in many one-dimensional projections.
 
 Every vector is projected onto many random directions. Two similar vectors meet far more often than
-others near the sorted ends of the projections, so a window there collides with few strangers. Pairs
-with enough collisions are verified by their exact cosine. Directions and windows follow from the number
-of vectors and the recall wanted.
+others near the ends of the projections, so a window there collides with few strangers. Every vector
+enters the same number of windows, those at the ends it lies furthest towards. This depends on no other
+vector, so a group of similar vectors is found whatever its share of all. Pairs with enough collisions
+are verified by their exact cosine. Directions and windows follow from the number of vectors and the
+recall wanted.
 """
 
 from __future__ import annotations
@@ -27,13 +29,21 @@ NEEDED, EXPECTED = 2, 6.0
 WINDOW, BLOCK = 100, 2048
 
 
-def plan_projections(total: int, cosine: float) -> tuple[int, float]:
-    """Number of directions, and how many standard deviations from the mean the windows begin."""
+def plan_projections(total: int, cosine: float) -> tuple[int, int]:
+    """Number of directions, and in how many windows (one at each end of a direction) every vector is."""
     start = NormalDist().inv_cdf(1 - min(0.05, WINDOW / max(total, 1)))
     x = np.linspace(start, start + 8, 4000)
     beyond = np.array([math.erfc((start - cosine * v) / math.sqrt(2 * (1 - cosine**2))) / 2 for v in x])
     both = float((np.exp(-(x**2) / 2) / math.sqrt(2 * math.pi) * beyond).sum() * (x[1] - x[0]))
-    return math.ceil(EXPECTED / (2 * both)), start
+    count = math.ceil(EXPECTED / (2 * both))
+    return count, math.ceil(2 * count * (1 - NormalDist().cdf(start)))
+
+
+def furthest_ends(vectors: np.ndarray, directions: np.ndarray, each: int) -> np.ndarray:
+    """The ``each`` windows of every vector, in order; those at lower ends follow those at upper ends."""
+    seen = vectors @ directions
+    far = np.argpartition(-np.abs(seen), each - 1, 1)[:, :each]
+    return np.sort(far + directions.shape[1] * (np.take_along_axis(seen, far, 1) < 0), 1).astype(np.int32)
 
 
 def compare_window(block: pd.DataFrame, cosine: float) -> tuple[np.ndarray, list[tuple[int, int]]]:
@@ -52,19 +62,21 @@ def compare_window(block: pd.DataFrame, cosine: float) -> tuple[np.ndarray, list
     part, (one, other) = block["part"].to_numpy(), (block["one"].iat[0], block["other"].iat[0])
     if one != other:
         candidate &= part[:, None] != part
-    a, b = np.nonzero(np.triu(candidate))
     vectors = np.stack([np.frombuffer(v, np.float32) for v in block["vector"]]).astype(float)
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-    near = np.concatenate([np.einsum("ij,ij->i", vectors[a[i : i + 65536]], vectors[b[i : i + 65536]]) >= cosine
-                           for i in range(0, len(a), 65536)] or [np.zeros(0, bool)])
-    a, b = a[near], b[near]
-    size = block["n"].to_numpy(float)
-    links = np.bincount(a, size[b], len(block)) + np.bincount(b, size[a], len(block))
-    root, pairs = np.arange(len(block)), []
-    for i, j in zip(a.tolist(), b.tolist()) if len(a) else []:
-        if root[i] != root[j]:
-            root[root == root[j]] = root[i]
-            pairs.append((i, j))
+    near = candidate & (vectors @ vectors.T >= cosine)
+    near |= near.T
+    links = near @ block["n"].to_numpy(float)
+    fresh, pairs = links > 0, []
+    for first in np.flatnonzero(fresh).tolist():
+        todo = [first] if fresh[first] else []
+        fresh[first] = False
+        while todo:
+            i = todo.pop()
+            reached = np.flatnonzero(near[i] & fresh).tolist()
+            fresh[reached] = False
+            pairs += [(i, j) for j in reached]
+            todo += reached
     return links.astype(np.int64), pairs
 
 
@@ -90,28 +102,19 @@ def link_embeddings(vectors: DataFrame, cosine: float = 0.9, id_col: str = "vec_
     total = classes.count()
 
     sample = np.array([r.vector for r in hash_sample(classes, F.col("key"), sample_rows).select("vector").collect()]).reshape(-1, width)
-    sample /= np.linalg.norm(sample, axis=1, keepdims=True)
-    count, start = plan_projections(total, cosine)
-    center = sample.mean(0) if total else np.zeros(width)
-
-    def directions() -> np.ndarray:
-        return np.random.default_rng(seed).standard_normal((width, count))
-
-    spread = ((sample - center) @ directions()).std(0) + 1e-12 if total else np.ones(count)
+    count, each = plan_projections(total, cosine)
 
     def windows(raw: np.ndarray) -> np.ndarray:
-        """Which windows (one at each end of every direction) hold each vector."""
-        seen = (raw / np.linalg.norm(raw, axis=1, keepdims=True) - center) @ directions() / spread
-        return np.concatenate([seen > start, seen < -start], 1)
+        return furthest_ends(raw, np.random.default_rng(seed).standard_normal((width, count)), each)
 
-    parts = np.ceil(windows(sample).sum(0) * (total / max(1, len(sample))) / BLOCK).clip(1).astype(int)
+    held = np.bincount(windows(sample).ravel(), minlength=2 * count) if total else np.zeros(2 * count)
+    parts = np.ceil(held * (total / max(1, len(sample))) / BLOCK).clip(1).astype(int)
     groups = max(1, 2 * count * WINDOW // 4096)
 
     def deal(batch: dict) -> dict:
         out: dict[str, list] = {k: [] for k in ("group", "list", "one", "other", "part", "key", "n", "vector", "lists")}
         raw = np.array(batch["vector"], np.float32)
-        for key, n, vector, inside in zip(batch["key"], batch["n"], raw, windows(raw.astype(float))):
-            lists = np.flatnonzero(inside).astype(np.int32)
+        for key, n, vector, lists in zip(batch["key"], batch["n"], raw, windows(raw.astype(float))):
             for at in lists.tolist():
                 part = key % int(parts[at])
                 for other in range(int(parts[at])):

@@ -130,6 +130,19 @@ def test_similar_vectors_are_linked(spark):
     assert all((got[i].n_links, got[i].component_id) == (0, i) for i, _ in odd)
 
 
+def test_large_group_of_similar_vectors_is_linked(spark):
+    rng = np.random.default_rng(5)
+    vectors = rng.standard_normal((1500, 32))
+    vectors[::3] = rng.standard_normal(32) + 0.15 * vectors[::3]
+    got = {r.vec_id: r for r in embedding_dedup.link_embeddings(spark.createDataFrame(
+        [(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>")).collect()}
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    true = (unit @ unit.T >= 0.9).sum(1) - 1
+    found = np.array([got[i].n_links for i in range(len(vectors))])
+    assert true[::3].min() > 400 and (found <= true).all() and (found >= 0.95 * true).all()
+    assert {got[i].component_id for i in range(0, 1500, 3)} == {0}
+
+
 def test_simhash_groups(docs, texts, empty):
     def fingerprint(text):
         words = WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
