@@ -2,7 +2,8 @@
 
 A document passage and a licence template are anchored on the words that occur once in both. The longest
 increasing run of anchors is kept, and the gaps between them are aligned in the same way. The share of
-the template's words that find a partner is its coverage.
+the template's words that find a partner is its coverage. The words that name a licence and its version
+must be there whatever the coverage, and of overlapping passages only the best is reported.
 """
 
 from __future__ import annotations
@@ -16,17 +17,34 @@ from pyspark.sql import functions as F
 
 from cuvee.llm.batches import map_batches
 
-#: Licence notices and short licence texts by name.
+#: Licence notices, file headers and short licence texts by name. Words in braces tell a licence from others.
 TEMPLATES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
-    "GPL": "This work is licensed under the GNU General Public License, version 3",
-    "MIT": "Released under the MIT License",
+    "Apache-2.0": "Licensed under the {Apache License}, {Version 2.0}",
+    "GPL": "This work is licensed under the {GNU General Public License}, {version 3}",
+    "GPL-2.0": "This work is licensed under the {GNU General Public License}, {version 2}",
+    "LGPL-2.1": "This work is licensed under the {GNU Lesser General Public License}, {version 2.1}",
+    "LGPL-3.0": "This work is licensed under the {GNU Lesser General Public License}, {version 3}",
+    "AGPL-3.0": "This work is licensed under the {GNU Affero General Public License}, {version 3}",
+    "MPL-2.0": "Licensed under the {Mozilla Public License}, {Version 2.0}",
+    "MIT": "Released under the {MIT} License",
     "MIT-text": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
                 "associated documentation files, to deal in the Software without restriction, including without "
                 "limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell "
                 "copies of the Software, and to permit persons to whom the Software is furnished to do so",
+    "BSD": "Released under the {BSD} License",
+    "BSD-2-Clause": "Released under the {BSD 2-Clause} License",
+    "BSD-3-Clause": "Released under the {BSD 3-Clause} License",
+    "ISC": "Released under the {ISC} License",
+    "CC0-1.0": "Released under {CC0 1.0}",
 }
+for _code, _title in {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-ND": "Attribution-NoDerivatives",
+                      "BY-NC": "Attribution-NonCommercial", "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+                      "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}.items():
+    for _version, _scope in ("4.0", "International"), ("3.0", "Unported"):
+        _name = f"CC-{_code}-{_version}"
+        TEMPLATES[_name] = f"Licensed under {{CC {_code} {_version}}}"
+#: Templates with more words are looked for by runs of their words.
+LONG = 100
 _WORD = re.compile(r"[^\W_]+(?:[.-][^\W_]+)*")
 
 
@@ -63,40 +81,93 @@ def align(text: list[str], template: list[str]) -> list[tuple[int, int]]:
     return sorted(pairs)
 
 
-def find_template(words: list[str], template: list[str], coverage: float) -> list[tuple[int, int, float]]:
-    """Passages (first word, end, share of the template found) that cover enough of the template."""
-    spare = int(len(template) * (1 - coverage) + 1e-9)
+def read_template(text: str) -> tuple[list[str], list[range]]:
+    """Words of a template, and the places of the phrases in braces."""
+    words, needed = [], []
+    for i, part in enumerate(re.split("[{}]", text.lower())):
+        found = _WORD.findall(part)
+        if i % 2:
+            needed.append(range(len(words), len(words) + len(found)))
+        words += found
+    return words, needed
+
+
+def find_template(words: list[str], template: list[str], coverage: float,
+                  needed: list[range] | None = None) -> list[tuple[int, int, float]]:
+    """Passages (first word, end, share of the template found) that cover enough of the template.
+
+    The phrases at the places ``needed`` must be there word by word.
+    """
+    size = len(template)
+    spare = int(size * (1 - coverage) + 1e-9)
     if len(set(template) - set(words)) > spare:
         return []
+
+    def fits(pairs: list[tuple[int, int]]) -> bool:
+        place = {j: i for i, j in pairs}
+        return len(pairs) >= size - spare and all(
+            j in place and place[j] - j == place.get(p[0], -1) - p[0] for p in needed or [] for j in p)
+
     first, found, at = set(template[: spare + 1]), [], 0
-    reach = len(template) + max(2, len(template) // 4)
-    while at < len(words):
-        if words[at] in first:
-            pairs = align(words[at : at + reach], template)
-            if pairs and pairs[0][0] == 0 and len(pairs) >= len(template) - spare:
-                found.append((at, at + pairs[-1][0] + 1, len(pairs) / len(template)))
-                at += pairs[-1][0]
+    if size <= LONG:
+        reach = size + max(2, size // 4)
+        while at < len(words):
+            if words[at] in first:
+                pairs = align(words[at : at + reach], template)
+                if pairs and pairs[0][0] == 0 and fits(pairs):
+                    found.append((at, at + pairs[-1][0] + 1, len(pairs) / size))
+                    at += pairs[-1][0]
+            at += 1
+        return found
+    # Four words in a row say where a long text would begin; every such place is tried once.
+    runs = {tuple(template[j : j + 4]): j for j in reversed(range(size - 3))}
+    tried, end = set(), 0
+    while at < len(words) - 3:
+        j = runs.get(tuple(words[at : at + 4]))
+        if j is not None and (place := (at - j) // (size // 16)) not in tried:
+            tried.add(place)
+            begin = max(end, at - j - j // 4)
+            pairs = align(words[begin : at - j + size + size // 4], template)
+            if fits(pairs):
+                end = begin + pairs[-1][0] + 1
+                found.append((begin + pairs[0][0], end, len(pairs) / size))
+                at = end - 1
         at += 1
     return found
 
 
+def best_passages(words: list[str], known: dict[str, tuple[list[str], list[range]]],
+                  coverage: float) -> list[tuple[str, float, int, int]]:
+    """Passages (name, share, first word, end) of all templates; where some overlap, the one with most words found."""
+    seen, found = set(words), []
+    for name, (template, needed) in known.items():
+        if all(template[j] in seen for p in needed for j in p):
+            found += [(share * len(template), share, name, start, end)
+                      for start, end, share in find_template(words, template, coverage, needed)]
+    best: list[tuple[str, float, int, int]] = []
+    for _, share, name, start, end in sorted(found, key=lambda f: (-round(f[0]), -f[1], f[2], f[3])):
+        if all(end <= b[2] or b[3] <= start for b in best):
+            best.append((name, share, start, end))
+    return sorted(best, key=lambda b: b[2])
+
+
 def scan_licenses(docs: DataFrame, templates: dict[str, str] | None = None, coverage: float = 0.8,
                   id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per licence passage: document, ``license``, ``coverage``, and its words ``first_word`` to ``end_word``.
 
+    ``templates`` are texts by name, with the words that tell a licence from others in braces.
     Words are compared without case and punctuation over whole texts. Null and empty texts have no
     passages; repeated rows and null ids are scanned like any other row; other columns are ignored.
     """
-    known = {name: _WORD.findall(text.lower()) for name, text in (templates or TEMPLATES).items()}
+    known = {name: read_template(text) for name, text in (templates or TEMPLATES).items()}
 
     def scan(batch: dict) -> dict:
         out: dict[str, list] = {k: [] for k in (id_col, "license", "coverage", "first_word", "end_word")}
         for key, text in zip(batch["id"], batch["text"]):
             words = _WORD.findall((text or "").lower())
-            for name, template in known.items():
-                for start, end, share in find_template(words, template, coverage):
-                    for column, value in zip(out, (key, name, share, start, end)):
-                        out[column].append(value)
+            for passage in best_passages(words, known, coverage):
+                for column, value in zip(out, (key, *passage)):
+                    out[column].append(value)
         return out
 
     id_type = dict(docs.dtypes)[id_col].replace("bigint", "long")

@@ -114,6 +114,22 @@ def test_licences():
     assert license_scan.align("a b c d e".split(), "a x c e d".split())[:2] == [(0, 0), (2, 2)]
 
 
+def found_licences(spark, notices):
+    rows = spark.createDataFrame(list(enumerate(f"Some words first. {n} And more." for n in notices)), "doc_id long, text string")
+    found = {i: [] for i in range(len(notices))}
+    for r in license_scan.scan_licenses(rows).collect():
+        found[r.doc_id].append(r.license)
+    return list(found.values())
+
+
+def test_licences_are_told_apart_by_name_and_version(spark):
+    assert found_licences(spark, [
+        "Released under the BSD License.", "Licensed under CC BY 4.0.", "Licensed under CC BY-SA 4.0.", "Licensed under CC BY-NC 4.0.",
+        "Licensed under the Mozilla Public License, Version 2.0.", "Released under the Foo License.",
+        "This work is licensed under the GNU Lesser General Public License, version 3."]) == [
+        ["BSD"], ["CC-BY-4.0"], ["CC-BY-SA-4.0"], ["CC-BY-NC-4.0"], ["MPL-2.0"], [], ["LGPL-3.0"]]
+
+
 def test_similar_vectors_are_linked(spark):
     rng = np.random.default_rng(1)
     base = rng.standard_normal((300, 32))
