@@ -11,21 +11,52 @@ from __future__ import annotations
 import re
 from bisect import bisect_left
 from collections import Counter
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cuvee.llm.batches import map_batches
 
+_DISCLAIMER = (
+    "THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS AS IS AND ANY EXPRESS OR IMPLIED WARRANTIES, "
+    "INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE "
+    "DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, "
+    "SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR "
+    "SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, "
+    "WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE "
+    "OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.")
+_BSD = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+        "following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of "
+        "conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, "
+        "this list of conditions and the following disclaimer in the documentation and/or other materials provided with the "
+        "distribution. ")
+_GNU_HEADER = ("This {0} is free software: you can redistribute it and/or modify it under the terms of the {{GNU {1}}} as "
+               "published by the Free Software Foundation, either {{version {2}}} of the License, or (at your option) any later version.")
+
 #: Licence notices, file headers and short licence texts by name. Words in braces tell a licence from others.
 TEMPLATES = {
     "Apache-2.0": "Licensed under the {Apache License}, {Version 2.0}",
+    "Apache-2.0-header": "Licensed under the {Apache License, Version 2.0} (the License); you may not use this file except in "
+                         "compliance with the License. You may obtain a copy of the License at",
     "GPL": "This work is licensed under the {GNU General Public License}, {version 3}",
     "GPL-2.0": "This work is licensed under the {GNU General Public License}, {version 2}",
     "LGPL-2.1": "This work is licensed under the {GNU Lesser General Public License}, {version 2.1}",
     "LGPL-3.0": "This work is licensed under the {GNU Lesser General Public License}, {version 3}",
     "AGPL-3.0": "This work is licensed under the {GNU Affero General Public License}, {version 3}",
+    "GPL-2.0-header": _GNU_HEADER.format("program", "General Public License", "2"),
+    "GPL-3.0-header": _GNU_HEADER.format("program", "General Public License", "3"),
+    "LGPL-2.1-header": _GNU_HEADER.format("library", "Lesser General Public License", "2.1"),
+    "LGPL-3.0-header": _GNU_HEADER.format("library", "Lesser General Public License", "3"),
+    "AGPL-3.0-header": _GNU_HEADER.format("program", "Affero General Public License", "3"),
+    "AGPL-3.0-text": "{GNU AFFERO GENERAL PUBLIC LICENSE Version 3}, 19 November 2007 Copyright (C) 2007 Free Software Foundation, "
+                     "Inc. Everyone is permitted to copy and distribute verbatim copies of this license document, but changing it "
+                     "is not allowed. Preamble The GNU Affero General Public License is a free, copyleft license for software and "
+                     "other kinds of works, specifically designed to ensure cooperation with the community in the case of network "
+                     "server software.",
     "MPL-2.0": "Licensed under the {Mozilla Public License}, {Version 2.0}",
+    "MPL-2.0-header": "This Source Code Form is subject to the terms of the {Mozilla Public License, v. 2.0}. If a copy of the MPL "
+                      "was not distributed with this file, You can obtain one at",
     "MIT": "Released under the {MIT} License",
     "MIT-text": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
                 "associated documentation files, to deal in the Software without restriction, including without "
@@ -34,7 +65,12 @@ TEMPLATES = {
     "BSD": "Released under the {BSD} License",
     "BSD-2-Clause": "Released under the {BSD 2-Clause} License",
     "BSD-3-Clause": "Released under the {BSD 3-Clause} License",
+    "BSD-2-Clause-text": _BSD + _DISCLAIMER,
+    "BSD-3-Clause-text": _BSD + "3. Neither the name of the copyright holder nor the names of its contributors may be used to {endorse or "
+                                "promote products} derived from this software without specific prior written permission. " + _DISCLAIMER,
     "ISC": "Released under the {ISC} License",
+    "ISC-text": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+                "granted, provided that the above copyright notice and this permission notice {appear in all copies}.",
     "CC0-1.0": "Released under {CC0 1.0}",
 }
 for _code, _title in {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-ND": "Attribution-NoDerivatives",
@@ -43,6 +79,10 @@ for _code, _title in {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "B
     for _version, _scope in ("4.0", "International"), ("3.0", "Unported"):
         _name = f"CC-{_code}-{_version}"
         TEMPLATES[_name] = f"Licensed under {{CC {_code} {_version}}}"
+        TEMPLATES[f"{_name}-header"] = f"This work is licensed under a Creative Commons {{{_title} {_version}}} {_scope} License"
+    TEMPLATES[f"CC-{_code}-4.0-text"] = (
+        "By exercising the Licensed Rights (defined below), You accept and agree to be bound by the terms and conditions of "
+        f"this Creative Commons {{{_title} 4.0}} International Public License")
 #: Templates with more words are looked for by runs of their words.
 LONG = 100
 _WORD = re.compile(r"[^\W_]+(?:[.-][^\W_]+)*")
@@ -81,6 +121,12 @@ def align(text: list[str], template: list[str]) -> list[tuple[int, int]]:
     return sorted(pairs)
 
 
+def standard_templates() -> dict[str, str]:
+    """``TEMPLATES``, and the long licence texts that are stored beside this module."""
+    texts = sorted((Path(__file__).parent / "licenses").glob("*.txt"))
+    return TEMPLATES | {f"{p.stem}-text": p.read_text(encoding="utf-8") for p in texts}
+
+
 def read_template(text: str) -> tuple[list[str], list[range]]:
     """Words of a template, and the places of the phrases in braces."""
     words, needed = [], []
@@ -159,7 +205,7 @@ def scan_licenses(docs: DataFrame, templates: dict[str, str] | None = None, cove
     Words are compared without case and punctuation over whole texts. Null and empty texts have no
     passages; repeated rows and null ids are scanned like any other row; other columns are ignored.
     """
-    known = {name: read_template(text) for name, text in (templates or TEMPLATES).items()}
+    known = {name: read_template(text) for name, text in (templates or standard_templates()).items()}
 
     def scan(batch: dict) -> dict:
         out: dict[str, list] = {k: [] for k in (id_col, "license", "coverage", "first_word", "end_word")}

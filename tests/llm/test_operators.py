@@ -130,6 +130,17 @@ def test_licences_are_told_apart_by_name_and_version(spark):
         ["BSD"], ["CC-BY-4.0"], ["CC-BY-SA-4.0"], ["CC-BY-NC-4.0"], ["MPL-2.0"], [], ["LGPL-3.0"]]
 
 
+def test_standard_licence_texts_and_headers(spark):
+    texts = license_scan.standard_templates()
+    plain = {name: re.sub("[{}]", "", text) for name, text in texts.items()}
+    assert found_licences(spark, list(plain.values())) == [[name] for name in plain]
+    header = ("This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU General Public "
+              "License as published by\n# the Free Software Foundation, either version 3 of the License, or\n# any later version.")
+    words = plain["GPL-3.0-text"].split()
+    edited = " ".join(w for i, w in enumerate(words) if i < 40 or i % 11)
+    assert found_licences(spark, [header, edited]) == [["GPL-3.0-header"], ["GPL-3.0-text"]]
+
+
 def test_similar_vectors_are_linked(spark):
     rng = np.random.default_rng(1)
     base = rng.standard_normal((300, 32))
