@@ -1,7 +1,8 @@
 """Main text of web pages, by consensus: pages of one host agree on where their article stands.
 
-Each page scores its containers by the text they hold, outside links and page furniture. The path of tags
-and classes that most pages of a host score highest wins, and every page is read again at that path.
+Each page scores its containers by the text they hold, outside links and page furniture, and widens the
+best one to the whole article around it. The path of tags and classes that most pages of a host find in
+this way wins, and every page is read again at that path.
 """
 
 from __future__ import annotations
@@ -99,14 +100,34 @@ def read_blocks(html: str | None) -> Iterator[tuple[str, bool, str]]:
 
 
 def best_path(html: str | None) -> str | None:
-    """The path whose containers hold most text; an outer container counts slightly less than its content."""
+    """The path of the whole article around the containers that hold most text."""
     scores: dict[str, float] = defaultdict(float)
+    plain, linked = defaultdict(int), defaultdict(int)
     for path, link, text in read_blocks(html):
-        size = len(text.strip()) * (-1.0 if link else 1.0)
-        while path and size:
+        length = len(text.strip())
+        size = -float(length) if link else float(length)
+        while path and length:
             scores[path] += size
+            (linked if link else plain)[path] += length
             path, size = path.rpartition(">")[0], size * 0.95
-    return max(scores, key=lambda p: (scores[p], p)) if scores else None
+    return widen(max(scores, key=lambda p: (scores[p], p)), plain, linked) if scores else None
+
+
+def widen(path: str, plain: dict[str, int], linked: dict[str, int]) -> str:
+    """The nearest article around a path, or the outermost container, up to ``main``, that adds no more links than text.
+
+    ``plain`` and ``linked`` are the lengths of the text outside and inside links, by path.
+    """
+    around = [path]
+    while outer := around[-1].rpartition(">")[0]:
+        around.append(outer)
+    tags = [p.rpartition(">")[2].partition(".")[0] for p in around]
+    if "article" in tags:
+        return around[tags.index("article")]
+    for outer in around[: tags.index("main") + 1 if "main" in tags else None]:
+        if linked[outer] - linked[path] <= plain[outer] - plain[path]:
+            path = outer
+    return path
 
 
 def text_at(html: str | None, path: str | None) -> str | None:

@@ -249,6 +249,16 @@ def test_main_text_by_consensus(spark, docs):
     assert got == {i: "Title One & two three Four a b" for i in range(5)} | {5: "Own text", 6: "", 7: "", 8: "just text"}
 
 
+def test_main_text_keeps_title_and_lead(spark):
+    long = "A long text goes on here. " * 60
+    inner = f"<h1>Title</h1><p>Lead</p><div class=body>{long}</div><section class=end>End</section>"
+    links = "<div class=more>" + "<a href=x>Another page</a>" * 9 + "</div>"
+    rows = [(1, "https://a.example/1", f"<body>{links}<article>{inner}</article>"), (2, "https://b.example/1", f"<body>{links}<div class=post>{inner}</div>"),
+            (3, "https://c.example/1", f"<body>{links}<main>{inner}</main>")]
+    got = main_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in got} == dict.fromkeys((1, 2, 3), f"Title Lead {long}End")
+
+
 def test_packing_is_gapless_and_tight(docs, empty):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     pieces = packing.pack_pieces(packing.cut_documents(docs, path, 512), ["doc_id", "piece"], 512).collect()
