@@ -1,8 +1,8 @@
 """Main text of web pages, by consensus: pages of one host agree on where their article stands.
 
 Each page scores its containers by the text they hold, outside links and page furniture, and widens the
-best one to the whole article around it. The path of tags and classes that most pages of a host find in
-this way wins, and every page is read again at that path.
+best one to the whole article around it. The paths of tags and classes that pages of a host often find in
+this way, one for each kind of page, win, and every page is read again at the one that suits it.
 """
 
 from __future__ import annotations
@@ -20,6 +20,10 @@ from cuvee.session import work_dir
 
 #: Up to this many hosts, the winning paths (one short row per host) are sent to every executor.
 BROADCAST_HOSTS = 100_000
+#: A path wins with this share of its host's pages, and with two pages at least; the most frequent one always does.
+KIND_SHARE = 0.1
+#: A page is read at a path that others chose only if that holds this share of the text at its own best path.
+LEAST_SHARE = 0.5
 
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*+|[^>]*+)>|<[!?/][^>]*>|<[/!?]?\w[^<>]*\Z""", re.S)
 _ATTRIBUTE = re.compile(r"""(class|id|role|hidden|aria-hidden)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?(?=[\s/]|\Z)""", re.I)
@@ -99,11 +103,11 @@ def read_blocks(html: str | None) -> Iterator[tuple[str, bool, str]]:
             open_tags.append((tag, path, dropped, link or tag == "a"))
 
 
-def best_path(html: str | None) -> str | None:
+def best_path(blocks: list[tuple[str, bool, str]]) -> str | None:
     """The path of the whole article around the containers that hold most text."""
     scores: dict[str, float] = defaultdict(float)
     plain, linked = defaultdict(int), defaultdict(int)
-    for path, link, text in read_blocks(html):
+    for path, link, text in blocks:
         length = len(text.strip())
         size = -float(length) if link else float(length)
         while path and length:
@@ -130,19 +134,30 @@ def widen(path: str, plain: dict[str, int], linked: dict[str, int]) -> str:
     return path
 
 
-def text_at(html: str | None, path: str | None) -> str | None:
-    """Text of all containers at a path, white space collapsed; None if the page has none there."""
-    if path is None:
-        return None
-    parts = [text for own, _, text in read_blocks(html) if own == path or own.startswith(path + ">")]
-    return " ".join("".join(parts).split()) if parts else None
+def text_at(blocks: list[tuple[str, bool, str]], path: str | None) -> str:
+    """Text of all containers at a path, white space collapsed; without a path, that of the whole page."""
+    return " ".join("".join(text for own, _, text in blocks
+                            if path is None or own == path or own.startswith(path + ">")).split())
+
+
+def page_text(html: str | None, winners: list[str] | None) -> str:
+    """Main text of a page, at its own best path if that is among the host's winners or none of them suits it."""
+    blocks = list(read_blocks(html))
+    own = best_path(blocks)
+    text = text_at(blocks, own)
+    if own not in (winners or []):
+        for path in winners or []:
+            other = text_at(blocks, path)
+            if other and len(other) >= LEAST_SHARE * len(text):
+                return other
+    return text
 
 
 def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """One row per page: id, url and ``text``, the main text with its blocks joined by one space.
 
-    Pages without the container that their host agreed on, and pages without a host, use their own best
-    one; a page outside any container is taken whole. Null and empty pages have an empty text. Repeated
+    Pages where the containers that their host agreed on hold little of the text, and pages without a host,
+    use their own best one; a page outside any container is taken whole. Null and empty pages have an empty text. Repeated
     rows vote and are extracted like any other; other columns are ignored.
     """
     work_dir(pages.sparkSession)
@@ -150,18 +165,16 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str =
     pages = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.col(html_col).alias("html")).withColumn(
         "host", F.lower(F.regexp_extract("url", r"^[^:/?#]*:?//(?:[^/?#@]*@)?([^/?#:]+)", 1)))
     votes = map_batches(pages.where("host <> ''").select("host", "html"),
-                        lambda b: {"host": b["host"], "path": [best_path(h) for h in b["html"]]}, "host string, path string")
-    winners = votes.where("path is not null").groupBy("host", "path").count().groupBy("host").agg(
-        F.max_by("path", F.struct("count", "path")).alias("path")).checkpoint()
+                        lambda b: {"host": b["host"], "path": [best_path(list(read_blocks(h))) for h in b["html"]]}, "host string, path string")
+    counts = votes.where("path is not null").groupBy("host", "path").count().checkpoint()
+    hosts = counts.groupBy("host").agg(F.sum("count").alias("pages"), F.max_by("path", F.struct("count", "path")).alias("top"))
+    often = (F.col("count") >= 2) & (F.col("count") >= KIND_SHARE * F.col("pages"))
+    winners = counts.join(hosts, "host").where(often | (F.col("path") == F.col("top"))).groupBy("host").agg(
+        F.sort_array(F.collect_list(F.struct("count", "path")), False)["path"].alias("paths")).checkpoint()
     small = winners.count() <= BROADCAST_HOSTS
 
     def extract(batch: dict) -> dict:
-        texts = []
-        for html, path in zip(batch["html"], batch["path"]):
-            text = text_at(html, path)
-            text = text if text else text_at(html, best_path(html))
-            texts.append(" ".join("".join(t for _, _, t in read_blocks(html)).split()) if text is None else text)
-        return {id_col: batch["id"], url_col: batch["url"], "text": texts}
-
-    return map_batches(pages.join(F.broadcast(winners) if small else winners, "host", "left").select("id", "url", "html", "path"),
+        return {id_col: batch["id"], url_col: batch["url"], "text": list(map(page_text, batch["html"], batch["paths"]))}
+
+    return map_batches(pages.join(F.broadcast(winners) if small else winners, "host", "left").select("id", "url", "html", "paths"),
                        extract, f"{id_col} {id_type}, {url_col} string, text string")

@@ -259,6 +259,16 @@ def test_main_text_keeps_title_and_lead(spark):
     assert {r.page_id: r.text for r in got} == dict.fromkeys((1, 2, 3), f"Title Lead {long}End")
 
 
+def test_main_text_of_hosts_with_two_kinds_of_pages(spark):
+    long = "A long text goes on here. " * 20
+    rows = [(i, "https://h.example/a", f"<body><div><p>{long}</div><section><a>{'Link ' * 9}</a></section>") for i in range(6)]
+    rows += [(i, "https://h.example/b", f"<body><div>Few words<a>{'Link ' * 9}</a></div><main><h1>Title</h1>{long}</main>") for i in (6, 7)]
+    rows += [(8, "https://i.example/a", rows[0][2]), (9, "https://i.example/a", rows[0][2]), (10, "https://i.example/b", rows[6][2])]
+    got = {r.page_id: r.text for r in main_text.extract_main_text(
+        spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: f"Title {long}".strip() if i in (6, 7, 10) else long.strip() for i in range(11)}
+
+
 def test_packing_is_gapless_and_tight(docs, empty):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     pieces = packing.pack_pieces(packing.cut_documents(docs, path, 512), ["doc_id", "piece"], 512).collect()
