@@ -14,13 +14,13 @@ from cuvee.llm.batches import carry, hash_sample, map_batches
 GRAM_CLASSES = 1 << 15
 UNKNOWN = "und"
 
-_LETTERS = np.array([chr(c).isalpha() for c in range(0x10000)])
+_LETTERS = np.array([chr(c).isalpha() for c in range(0x110000)])
 
 
 def gram_counts(text: str | None) -> np.ndarray:
     """Occurrences per class of the letter trigrams of a whole text; other characters act as spaces."""
     code = np.frombuffer((text or "").lower().encode("utf-32-le", "surrogatepass"), np.uint32)
-    letter = (code >= 0x10000) | _LETTERS[np.minimum(code, 0xFFFF)]
+    letter = _LETTERS[code]
     code = np.concatenate([[0], np.where(letter, code, 0), [0]]).astype(np.uint32)
     mixed = (code[:-2] * np.uint32(0x9E3779B1) ^ code[1:-1] * np.uint32(0x85EBCA77)) + code[2:] * np.uint32(0xC2B2AE3D)
     mixed ^= mixed >> np.uint32(15)

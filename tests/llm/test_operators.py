@@ -105,6 +105,11 @@ def test_mixed_text_names_both_languages():
     assert np.allclose(model.proportions(one + two * 3), [0.22, 0.78, 0], atol=0.05) and model.proportions(one)[0] == 1
 
 
+def test_only_letters_count_for_languages():
+    model = language_id.LanguageModel(["a"], np.full((language_id.GRAM_CLASSES, 1), 1 / language_id.GRAM_CLASSES))
+    assert model.proportions("\U0001F600\U0001F680 \U0001F377").max() == 0 and model.proportions("\U00020000\U00010400")[0] == 1
+
+
 def test_licences():
     notice = "x y Released under the (MIT) licence, the MIT License. Permission"
     template = "released under the mit license".split()
