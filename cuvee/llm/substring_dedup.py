@@ -1,8 +1,8 @@
 """Substring deduplication: passages that an earlier document already has are cut out.
 
 Short phrases, picked by content so that equal passages give equal phrases, show which passages may
-recur. The recurring phrases of each batch of documents are compiled into an Aho-Corasick automaton, and
-the batch is streamed through it to locate every occurrence. Windows around the occurrences are then
+recur: a join on their hashes locates them. An Aho-Corasick automaton of the phrases found in a batch of
+documents then reads their places from the texts again. Windows around the occurrences are then
 compared across all documents, and words in windows that an earlier document has are removed.
 """
 
@@ -43,7 +43,7 @@ def lowest_phrases(words: list[bytes], window: int) -> tuple[np.ndarray, np.ndar
 def windows_at_phrases(texts: list[str], positions: list[list[int]], window: int) -> list[tuple[np.ndarray, np.ndarray]]:
     """Per text, the starts and 128-bit hashes of the windows whose lowest phrase recurs.
 
-    ``positions`` says where each text has recurring phrases; the automaton finds them in all texts.
+    ``positions`` says where each text has recurring phrases; the automaton finds the same places again.
     """
     lines = [t.encode("utf-8", "surrogatepass").split() for t in texts]
     phrases = ahocorasick.Automaton()
