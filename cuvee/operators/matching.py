@@ -4,12 +4,13 @@ Matching scores each *distinct* normalized spelling once against every verified
 dictionary term and joins the result back, so the cost grows with the
 vocabulary, not with the number of listings. The dictionary is a fixed-size
 dimension; it is broadcast to the scoring tasks only after its size is checked,
-and larger dictionaries are scored chunk by chunk with the same exact result.
+and larger dictionaries are scored in chunks that stay in tasks, with the same exact result.
 """
 
 from __future__ import annotations
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +20,7 @@ from cuvee.operators.blends import blend_components_delimited, blend_components_
 from cuvee.operators.components import connected_components
 from cuvee.session import ship_package, spread
 
-# Largest number of dictionary terms shipped to a scoring task at once.
+# Largest number of dictionary terms (and, above it, of words) that a scoring task holds at once.
 MAX_BROADCAST_TERMS = 200_000
 
 
@@ -66,6 +67,35 @@ def _scorer(bc):
     return score
 
 
+def _score_in_chunks(distinct: DataFrame, ordered: DataFrame, n: int, col: str) -> DataFrame:
+    """Score every word against every chunk of the dictionary in tasks, and keep the best match.
+
+    A task holds one chunk of terms and one part of the words, so its memory does not grow with either.
+    """
+    from cuvee.operators.ordinal import with_ordinal
+    size = MAX_BROADCAST_TERMS
+    chunks, parts = -(-n // size), -(-distinct.count() // size) or 1
+    terms = with_ordinal(ordered.select("entry_id", "pos", "name", "term"), ["entry_id", "pos"], "k", 0).select(
+        F.floor(F.col("k") / size).cast("int").alias("chunk"), F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"),
+        "k", "name", "term")
+    words = distinct.select(F.explode(F.sequence(F.lit(0), F.lit(chunks - 1))).alias("chunk"),
+                            F.pmod(F.xxhash64(col), F.lit(parts)).cast("int").alias("part"), F.col(col).alias("word"))
+
+    def score(some: pa.Table, chunk: pa.Table) -> pa.Table:
+        chunk = chunk.sort_by("k")
+        index, names = TermIndex(chunk["term"].to_pylist()), chunk["name"].to_pylist()
+        spellings = some["word"].to_pylist()
+        best = [index.best(w or "") for w in spellings]
+        return pa.table({"word": pa.array(spellings, pa.string()), "chunk": some["chunk"],
+                         "match": pa.array([names[i] if i >= 0 else None for i, _ in best], pa.string()),
+                         "score": pa.array([s for _, s in best], pa.int32())})
+
+    found = words.groupBy("chunk", "part").cogroup(terms.groupBy("chunk", "part")).applyInArrow(
+        score, "word string, chunk int, match string, score int")
+    return found.groupBy(F.col("word").alias(col)).agg(
+        F.max_by(F.struct("match", "score"), F.struct("score", -F.col("chunk"))).alias("m")).select(col, "m.match", "m.score")
+
+
 def score_terms(words: DataFrame, candidates: DataFrame, col: str = "norm") -> DataFrame:
     """Best candidate per distinct value of ``col``: (col, match, score).
 
@@ -77,25 +107,12 @@ def score_terms(words: DataFrame, candidates: DataFrame, col: str = "norm") -> D
     n = candidates.count()
     distinct = words.select(col).distinct()
     ordered = candidates.orderBy("entry_id", "pos")
-    if n <= MAX_BROADCAST_TERMS:
-        chunks = [ordered]
-    else:
-        from cuvee.operators.ordinal import with_ordinal
-        numbered = with_ordinal(ordered.select("entry_id", "pos", "name", "term"), ["entry_id", "pos"], "_k", 0)
-        chunks = [numbered.filter((F.col("_k") >= lo) & (F.col("_k") < lo + MAX_BROADCAST_TERMS))
-                  .orderBy("_k") for lo in range(0, n, MAX_BROADCAST_TERMS)]
-    results = []
-    for c, chunk in enumerate(chunks):
-        rows = chunk.select("term", "name").collect()
-        bc = spark.sparkContext.broadcast(([r["term"] for r in rows], [r["name"] for r in rows]))
-        udf = F.pandas_udf(_scorer(bc), "match string, score int")
-        results.append(distinct.select(col, udf(F.col(col)).alias("m"), F.lit(c).alias("_chunk")))
-    out = results[0]
-    for r in results[1:]:
-        out = out.unionByName(r)
-    if len(results) > 1:
-        out = out.groupBy(col).agg(F.max_by("m", F.col("m.score") * 1_000_000 - F.col("_chunk")).alias("m"))
-    return out.select(col, F.col("m.match").alias("match"), F.col("m.score").alias("score"))
+    if n > MAX_BROADCAST_TERMS:
+        return _score_in_chunks(distinct, ordered, n, col)
+    rows = ordered.select("term", "name").collect()
+    bc = spark.sparkContext.broadcast(([r["term"] for r in rows], [r["name"] for r in rows]))
+    udf = F.pandas_udf(_scorer(bc), "match string, score int")
+    return distinct.select(col, udf(F.col(col)).alias("m")).select(col, "m.match", "m.score")
 
 
 def fuzzy_match(df: DataFrame, col: str, grapes: DataFrame, min_score: int = 1) -> DataFrame:

@@ -47,6 +47,19 @@ def test_golden_matches(spark):
     assert got[""] == (None, 0)
 
 
+def test_large_dictionaries_stay_in_tasks(spark, monkeypatch):
+    words = ["Merlott", "De Merlot", "cab fr", "Macabeo", "Pressac", "qqq", "", "e"]
+    df = spark.createDataFrame([(w,) for w in words], "grape string")
+    expected = sorted(map(tuple, matching.fuzzy_match(df, "grape", _dictionary(spark)).collect()))
+
+    def refuse(*_):
+        raise AssertionError("a large dictionary must not be broadcast")
+
+    monkeypatch.setattr(matching, "MAX_BROADCAST_TERMS", 1)
+    monkeypatch.setattr(type(spark.sparkContext), "broadcast", refuse)
+    assert sorted(map(tuple, matching.fuzzy_match(df, "grape", _dictionary(spark)).collect())) == expected
+
+
 def test_ties_go_to_the_earliest_entry(spark):
     d = spark.createDataFrame([(1, "ab", None, None, True), (2, "ba", None, None, True)],
                               "id long, name string, code string, variants string, verified boolean")
