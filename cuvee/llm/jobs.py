@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cuvee.llm import (bpe, embedding_dedup, language_id, license_scan, main_text, packing, quality_classifier,
+from cuvee.llm import (bpe, embedding_dedup, filter_audit, language_id, license_scan, main_text, packing, quality_classifier,
                        quality_rules, simhash_dedup, substring_dedup)
 from cuvee.llm.batches import text_remainder
 from cuvee.sources.tables import read_table
@@ -86,3 +86,8 @@ def embedding_links(spark: SparkSession, folder: str) -> DataFrame:
 def license_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Every licence notice or text found in the documents."""
     return license_scan.scan_licenses(read_table(spark, folder, "documents"))
+
+
+def filter_audit_steps(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove from every source, in each of their 120 orders."""
+    return filter_audit.audit_filters(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
