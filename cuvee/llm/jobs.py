@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cuvee.llm import (bpe, embedding_dedup, filter_audit, language_id, license_scan, main_text, packing, quality_classifier,
-                       quality_rules, simhash_dedup, substring_dedup)
+                       quality_rules, simhash_dedup, substring_dedup, token_alignment)
 from cuvee.llm.batches import text_remainder
 from cuvee.sources.tables import read_table
 
@@ -91,3 +91,10 @@ def license_passages(spark: SparkSession, folder: str) -> DataFrame:
 def filter_audit_steps(spark: SparkSession, folder: str) -> DataFrame:
     """What five text filters remove from every source, in each of their 120 orders."""
     return filter_audit.audit_filters(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def token_overlaps(spark: SparkSession, folder: str, vocabularies: str | None = None) -> DataFrame:
+    """How a byte-level and a piece tokenizer cut every document, and how common their shared pairs are."""
+    files = vocabularies or os.environ["TOKENIZER_DIR"]
+    return token_alignment.align_tokens(read_table(spark, folder, "documents"), os.path.join(files, "byte_bpe_50k.json"),
+                                        os.path.join(files, "piece_bpe_32k.model"))
