@@ -8,8 +8,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cuvee.llm import (bpe, embedding_dedup, filter_audit, language_id, license_scan, main_text, packing, quality_classifier,
-                       quality_rules, simhash_dedup, substring_dedup, token_alignment)
+from cuvee.llm import (bpe, embedding_dedup, filter_audit, language_id, license_scan, main_text, nearest_vectors, packing,
+                       quality_classifier, quality_rules, simhash_dedup, substring_dedup, token_alignment)
 from cuvee.llm.batches import text_remainder
 from cuvee.sources.tables import read_table
 
@@ -98,3 +98,9 @@ def token_overlaps(spark: SparkSession, folder: str, vocabularies: str | None =
     files = vocabularies or os.environ["TOKENIZER_DIR"]
     return token_alignment.align_tokens(read_table(spark, folder, "documents"), os.path.join(files, "byte_bpe_50k.json"),
                                         os.path.join(files, "piece_bpe_32k.model"))
+
+
+def vector_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest embeddings of every embedding whose id is divisible by 100."""
+    vectors = read_table(spark, folder, "embeddings")
+    return nearest_vectors.nearest_vectors(vectors, vectors.where("vec_id % 100 = 0"))
