@@ -15,104 +15,130 @@ import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from heapq import merge
-from itertools import accumulate
 from math import ceil
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import sentencepiece
+import tiktoken
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from tokenizers import Tokenizer
 
 from cuvee.llm.batches import arrow_schema
 from cuvee.llm.bpe import byte_letters
 from cuvee.session import fresh_dir, ship_package
 
 #: Partitions of the pairs by the first token's id, and (pair, document) records that a task holds before it spills.
-RADIX, SPILL_RECORDS = 64, 2_000_000
+RADIX, SPILL_RECORDS = 64, 1_000_000
 #: Runs that are merged, or matched with counts, in one go.
 FAN_IN = 32
-#: Words whose alignment a Python worker remembers, and their greatest length.
-REMEMBERED_WORDS, REMEMBERED_LENGTH = 500_000, 60
+#: Documents whose distinct words are aligned together, and words that are tokenized as one text.
+ROWS_AT_ONCE, WORDS_AT_ONCE = 1000, 5000
+
+#: How byte-level vocabularies cut a text before merging.
+WORD_PARTS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: No token of either kind continues over a space that follows something else than white space.
 _WORD_STARTS = re.compile(r"(?<=\S)(?= )")
 _IRREGULAR = re.compile(r"^ |\s |\s$")
 
 
-class WordAligner:
-    """Token pairs of single words (with the white space before them), remembered by number.
+def split_words(text: str) -> list[str]:
+    """The words of a text with a space put before it, each with the white space before it.
 
-    Both tokenizers end a token before every space that follows a visible character, so a text's alignment
-    is that of its words, one after the other.
+    Both tokenizers end a token before every space that follows a visible character, so the alignment of a
+    text is that of its words, one after the other.
     """
+    if not text:
+        return []
+    return _WORD_STARTS.split(" " + text) if _IRREGULAR.search(text) else [" " + w for w in text.split(" ")]
+
+
+class AlignedWords(NamedTuple):
+    """Per word: its groups as text (none if the tokens don't give back its bytes), its numbers of first and
+    second tokens, groups and links, and how many of ``pairs`` are its own."""
+
+    groups: list[str | None]
+    sizes: np.ndarray
+    pairs: np.ndarray
+
+
+class WordAligner:
+    """Aligns the tokens of a byte-level vocabulary with those of a piece model."""
 
     def __init__(self, byte_vocabulary: str, piece_model: str):
-        self.first = Tokenizer.from_file(byte_vocabulary)
-        self.first.encode_special_tokens = True
-        self.first.no_truncation()
-        self.first.no_padding()
         with open(byte_vocabulary, encoding="utf-8") as f:
             vocabulary = json.load(f)["model"]["vocab"]
         value = {letter: byte for byte, letter in enumerate(byte_letters())}
-        self.first_bytes = {i: bytes(value[c] for c in token) for token, i in vocabulary.items() if all(c in value for c in token)}
+        ranks = {bytes(value[c] for c in token): i for token, i in vocabulary.items() if all(c in value for c in token)}
+        # The vocabulary numbers its tokens in the order of their merges, so that ids serve as ranks.
+        self.first = tiktoken.Encoding("bytes", pat_str=WORD_PARTS, mergeable_ranks=ranks, special_tokens={})
+        self.first_bytes = [b""] * (max(ranks.values()) + 1)
+        for token, i in ranks.items():
+            self.first_bytes[i] = token
         self.second = sentencepiece.SentencePieceProcessor(model_file=piece_model)
         self.width = self.second.get_piece_size()
         self.second_bytes = [
             bytes([int(piece[3:5], 16)]) if self.second.is_byte(i) else piece.replace("▁", " ").encode()
             for i, piece in enumerate(map(self.second.id_to_piece, range(self.width)))]
-        self.forget()
-
-    def forget(self) -> None:
-        self.numbers: dict[str, int] = {}
-        self.groups: list[str] = []
-        self.sizes: list[tuple[int, int, int, int]] = []
-        self.pairs: list[list[int]] = []
-
-    def align(self, word: str) -> tuple[str, tuple[int, int, int, int], list[int]] | None:
-        """Groups as text, their sizes (tokens of both kinds, groups, links) and the linked pairs of ids."""
-        raw = word.encode()
-        a = self.first.encode(word, add_special_tokens=False).ids
+        # Ids as they are written inside a group, at the end of its half, and at the end of a word.
+        self.written = [f"{i}{mark}" for i in range(len(self.first_bytes)) for mark in ",|"]
+        self.written += [f"{i}{mark}" for i in range(self.width) for mark in ",;\n"]
+
+    def align(self, words: list[str]) -> AlignedWords:
+        """Align words in groups that are tokenized as one text; those that end in white space go alone."""
+        plain = [i for i, w in enumerate(words) if not w[-1].isspace() and "▁" not in w]
+        taken = set(plain)
+        runs = [plain[i : i + WORDS_AT_ONCE] for i in range(0, len(plain), WORDS_AT_ONCE)]
+        runs += [[i] for i in range(len(words)) if i not in taken]
+        groups: list[str | None] = [None] * len(words)
+        sizes, pairs, order = np.zeros((len(words), 4), np.int64), [np.empty(0, np.int64)], []
+        while runs:
+            run = runs.pop()
+            found = self._align_text([words[i] for i in run])
+            if found is None and len(run) > 1:
+                runs += [run[: len(run) // 2], run[len(run) // 2 :]]
+            elif found:
+                for i, written in zip(run, found.groups):
+                    groups[i] = written
+                sizes[run] = found.sizes
+                pairs.append(found.pairs)
+                order += run
+        # Put the pairs into the order of the words.
+        owner = np.repeat(np.array(order, np.int64), sizes[order, 3]) if order else np.empty(0, np.int64)
+        return AlignedWords(groups, sizes, np.concatenate(pairs)[np.argsort(owner, kind="stable")])
+
+    def _align_text(self, words: list[str]) -> AlignedWords | None:
+        text = "".join(words)
+        raw = text.encode()
+        a = self.first.encode_ordinary(text)
         # A lone space would be an empty text to the second tokenizer, which has no tokens at all.
-        b = self.second.encode(word[1:], num_threads=1) if word != " " else [self.second.piece_to_id("▁")]
-        first, second = [self.first_bytes.get(i, b"") for i in a], [self.second_bytes[i] for i in b]
+        b = self.second.encode(text[1:], num_threads=1) if text != " " else [self.second.piece_to_id("▁")]
+        first, second = [self.first_bytes[i] for i in a], [self.second_bytes[i] for i in b]
         if b"".join(first) != raw or b"".join(second) != raw:
             return None
-        ends = [*accumulate(map(len, first))], [*accumulate(map(len, second))]
-        groups, pairs, i, j, start = [], [], 0, 0, (0, 0)
-        while i < len(a):
-            pairs.append(a[i] * self.width + b[j])
-            one, two = ends[0][i], ends[1][j]
-            i, j = i + (one <= two), j + (two <= one)
-            if one == two:
-                groups.append(",".join(map(str, a[start[0] : i])) + "|" + ",".join(map(str, b[start[1] : j])))
-                start = i, j
-        return ";".join(groups), (len(a), len(b), len(groups), len(pairs)), pairs
-
-    def number(self, word: str) -> int:
-        """The word's place in ``groups``, ``sizes`` and ``pairs``; -1 if the tokens don't give back its bytes."""
-        found = self.align(word)
-        at = -1 if found is None else len(self.groups)
-        if found is not None:
-            for column, value in zip((self.groups, self.sizes, self.pairs), found):
-                column.append(value)
-        if len(word) <= REMEMBERED_LENGTH:
-            self.numbers[word] = at
-        return at
-
-    def words(self, text: str) -> list[int] | None:
-        """The numbers of a text's words, or nothing if the text can't be aligned."""
-        if not text:
-            return None
-        words = _WORD_STARTS.split(" " + text) if _IRREGULAR.search(text) else [" " + w for w in text.split(" ")]
-        known = self.numbers
-        numbers = [known[w] if w in known else self.number(w) for w in words]
-        return None if -1 in numbers else numbers
+        a, b = np.array(a), np.array(b)
+        one, two, ends = (np.cumsum(np.fromiter(map(len, x), np.int64, len(x))) for x in (first, second, [w.encode() for w in words]))
+        marks = np.zeros((2, len(raw) + 1), bool)
+        marks[0, one] = marks[1, two] = True
+        both, places = np.flatnonzero(marks.all(0)), np.flatnonzero(marks.any(0))
+        pairs = a[np.searchsorted(one, places)] * self.width + b[np.searchsorted(two, places)]
+        sizes = np.stack([np.diff(np.searchsorted(x, ends, "right"), prepend=0) for x in (one, two, both, places)], 1)
+        # Each group is written with its first tokens, then its second ones.
+        group = np.searchsorted(both, one), np.searchsorted(both, two)
+        before = np.r_[0, np.searchsorted(two, both, "right")][group[0]]
+        until = np.searchsorted(one, both, "right")[group[1]]
+        last = np.zeros(len(raw) + 1, bool)
+        last[ends] = True
+        codes = np.empty(len(a) + len(b), np.int64)
+        codes[np.arange(len(a)) + before] = 2 * a + marks[1, one]
+        codes[np.arange(len(b)) + until] = 2 * len(self.first_bytes) + 3 * b + marks[0, two] + last[two]
+        return AlignedWords("".join([self.written[c] for c in codes.tolist()]).split("\n")[:-1], sizes, pairs)
 
 
 @lru_cache(1)
@@ -175,24 +201,22 @@ def _spill_runs(batches: Iterator[pa.RecordBatch], byte_vocabulary: str, piece_m
                 out[name].append(value)
         return rows(out)
 
-    for batch in batches:
-        id_type = batch.column("id").type
-        if len(aligner.numbers) > REMEMBERED_WORDS or len(aligner.groups) > 2 * REMEMBERED_WORDS:
-            aligner.forget()
-        digests, used, docs = [], [np.empty(0, np.int64)], [np.empty(0, np.int64)]
-        for at in range(batch.num_rows):
-            words = aligner.words(batch.column("text")[at].as_py() or "") or []
-            digests.append(hashlib.sha256(";".join([aligner.groups[w] for w in words]).encode()).hexdigest() if words else "")
-            used.append(np.array(words, np.int64))
-            docs.append(np.full(len(words), at))
-        used, docs = np.concatenate(used), np.concatenate(docs)
-        sizes = np.array(aligner.sizes, np.int64).reshape(-1, 4)[used]
-        figures = [np.bincount(docs, sizes[:, i], batch.num_rows).astype(np.int64) for i in range(4)]
-        yield rows(dict(zip(fields.names, [[number] * batch.num_rows, place + np.arange(batch.num_rows), *figures, digests])),
-                   batch.column("id"))
-        if len(used):
-            held.append(_document_pairs(aligner, used, docs + place))
-        place += batch.num_rows
+    for batch in (whole.slice(at, ROWS_AT_ONCE) for whole in batches for at in range(0, whole.num_rows, ROWS_AT_ONCE)):
+        id_type, size = batch.column("id").type, batch.num_rows
+        numbers: dict[str, int] = {}
+        words = [np.array([numbers.setdefault(w, len(numbers)) for w in split_words(text or "")], np.int64)
+                 for text in batch.column("text").to_pylist()]
+        aligned = aligner.align(list(numbers))
+        sound = np.array([g is not None for g in aligned.groups], bool)
+        words = [w if sound[w].all() else w[:0] for w in words]
+        digests = [hashlib.sha256(";".join([aligned.groups[i] for i in w.tolist()]).encode()).hexdigest() if len(w) else ""
+                   for w in words]
+        docs, words = np.repeat(np.arange(size), [len(w) for w in words]), np.concatenate(words)
+        figures = [np.bincount(docs, aligned.sizes[words, i], size).astype(np.int64) for i in range(4)]
+        yield rows(dict(zip(fields.names, [[number] * size, place + np.arange(size), *figures, digests])), batch.column("id"))
+        if len(words):
+            held.append(_document_pairs(aligned, words, docs + place))
+        place += size
         if sum(len(h[0]) for h in held) >= SPILL_RECORDS:
             yield spill()
             number, place, held = number + 1, 0, []
@@ -200,18 +224,13 @@ def _spill_runs(batches: Iterator[pa.RecordBatch], byte_vocabulary: str, piece_m
         yield spill()
 
 
-def _document_pairs(aligner: WordAligner, words: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _document_pairs(aligned: AlignedWords, words: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct pairs of every document, and how often each is linked there."""
-    known, local = np.unique(words, return_inverse=True)
-    width = len(known)
-    keys, times = np.unique(docs * width + local, return_counts=True)
-    lists = [aligner.pairs[w] for w in known.tolist()]
-    lengths = np.array([len(pairs) for pairs in lists])
-    starts, flat = np.cumsum(lengths) - lengths, np.concatenate(lists)
-    docs, local = np.divmod(keys, width)
-    each = lengths[local]
-    at = np.arange(each.sum()) - np.repeat(np.cumsum(each) - each - starts[local], each)
-    pairs, docs, times = flat[at], np.repeat(docs, each), np.repeat(times, each)
+    keys, times = np.unique(docs * len(aligned.groups) + words, return_counts=True)
+    docs, words = np.divmod(keys, len(aligned.groups))
+    each, stops = aligned.sizes[words, 3], np.cumsum(aligned.sizes[:, 3])
+    at = np.arange(each.sum()) + np.repeat(stops[words] - np.cumsum(each), each)
+    pairs, docs, times = aligned.pairs[at], np.repeat(docs, each), np.repeat(times, each)
     order = np.lexsort((pairs, docs))
     pairs, docs, times = pairs[order], docs[order], times[order]
     new = np.flatnonzero(np.r_[True, (np.diff(pairs) != 0) | (np.diff(docs) != 0)])

@@ -85,8 +85,10 @@ def test_many_runs_of_a_partition(spark, texts, monkeypatch):
 @settings(max_examples=300, deadline=None)
 @given(st.text(st.sampled_from(" \n\t\x0b\x1c\x85  　ab'sé漢▁1.<>😀́"), max_size=30))
 def test_words_align_like_whole_texts(text):
-    words, expected = ALIGNER.words(text), plain_alignment(text)
-    assert (words is None) == (expected is None)
-    if words:
-        assert ";".join(ALIGNER.groups[w] for w in words) == ";".join(expected[2])
-        assert [p for w in words for p in ALIGNER.pairs[w]] == [a * ALIGNER.width + b for a, b in expected[3]]
+    words, expected = token_alignment.split_words(text), plain_alignment(text)
+    aligned = ALIGNER.align(words)
+    assert "".join(words) == (" " + text if text else "")
+    assert (None in aligned.groups) == (bool(text) and expected is None)
+    if expected:
+        assert ";".join(aligned.groups) == ";".join(expected[2])
+        assert aligned.pairs.tolist() == [a * ALIGNER.width + b for a, b in expected[3]]
