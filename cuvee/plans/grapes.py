@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cuvee.operators import blends, matching
+from cuvee.operators import blend_proposals, blends, matching
 from cuvee.operators.cleaning import filter_website
 from cuvee.sources.tables import read_table
 
@@ -49,3 +49,7 @@ def grapes_of_listings(spark: SparkSession, tables: str, min_score: int = 80) ->
 
 def doubtful_blends(spark: SparkSession, tables: str) -> DataFrame:
     return blends.blend_share_check(read_table(spark, tables, "raw_bottles"))
+
+
+def proposed_components(spark: SparkSession, tables: str) -> DataFrame:
+    return blend_proposals.propose_components(read_table(spark, tables, "raw_bottles"), read_table(spark, tables, "grape_entries"))

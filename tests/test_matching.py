@@ -1,5 +1,7 @@
 """Dictionary matching: bit-parallel LCS against a plain dynamic program, and golden matches."""
 
+import random
+
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -24,6 +26,21 @@ def test_best_term_is_the_earliest_with_the_highest_score(terms, word, length):
     assert TermIndex(terms).best(word) == ((scores.index(best), best) if best else (-1, 0))
 
 
+def test_most_terms_are_never_scored():
+    """Misspelled words find the same terms as when all are scored, at under a tenth of the work."""
+    rng = random.Random(2)
+    terms = ["".join(rng.choices("aeiouaeiourstlnmdcbgpvzq", k=rng.randint(4, 14))) for _ in range(8000)]
+    index, words = TermIndex(terms), []
+    for term in rng.sample(terms, 60):
+        at = rng.randrange(len(term))
+        words += [term[:at] + term[at + 1 :], term[:at] + "x" + term[at:] + " noir"]
+    best = [index.best(w) for w in words]
+    assert index.scored < 0.1 * len(terms) * len(words)
+    for word, found in zip(words, best):
+        scores = index.scores(word)
+        assert found == (int(scores.argmax()), int(scores.max()))
+
+
 def _dictionary(spark):
     rows = [(1, "Merlot", None, None, True), (2, "Cabernet Franc", None, "", True), (3, "Chenin Blanc", None, None, True),
             (4, "Gewurztraminer", None, None, True), (5, "Poulsard", None, None, True), (6, "Prensal", None, None, True),
