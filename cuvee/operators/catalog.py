@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cuvee.functions.payloads import read_json
+from cuvee.functions.payloads import is_json, read_json
 from cuvee.schemas import DETAIL_BODY, EXPLORE_BODY
 
 PNG_MAGIC = "89504E470D0A1A0A"
@@ -23,15 +23,6 @@ CATALOG_COLUMNS = ["website_id", "winery", "name", "vintage", "region", "country
                    "price", "discounted_from", "image", "image_label", "top_list_rankings", "url"]
 
 
-def is_json(column: str) -> Column:
-    """Whether a text is one JSON value and nothing else.
-
-    The parser stops at the end of the first value, so the text is read as the only item of a list.
-    """
-    listed = F.try_parse_json(F.concat(F.lit("["), F.col(column), F.lit("]")))
-    return listed.isNotNull() & F.try_variant_get(listed, "$[1]", "variant").isNull()
-
-
 def parse_explore(explore: DataFrame) -> DataFrame:
     """Add ``matches`` (NULL when the body is not valid JSON or lacks the array)."""
     valid = F.when(is_json("body"), F.col("body"))

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cuvee.functions.payloads import is_json
 from cuvee.functions.text import py_float_text, py_strip, slug
 from cuvee.operators.html import explode_blocks, to_xml, xp, xp_exists, xp_first, xp_nth
 from cuvee.schemas import LISTING_TEXT_COLUMNS
@@ -375,17 +376,56 @@ def carry_variants(grapes: DataFrame) -> DataFrame:
 
 # Embedded JSON ----------------------------------------------------------------
 
-def embedded_products(pages: DataFrame) -> DataFrame:
-    """(page_id, website, pos, key, value) of the JSON in data-product attributes."""
+def _product_elements(pages: DataFrame) -> DataFrame:
+    """(page_id, website, pos, product, link): elements with a data-product attribute, and the first link inside each.
+
+    Attributes and links are read as one list in document order, so that an element without a link has none.
+    """
     sp = pages.filter(F.col("website").isin(STUB_SITES) & F.col("html").isNotNull())
-    x = _with_xml(sp)
-    e = x.select("page_id", "website", F.posexplode(xp(F.col("xml"), "//*[@data-product]/@data-product"))
-                 .alias("pos", "j"))
-    # The parser drops trailing zeros, so numbers are read a second time as quoted text.
+    both = "//*[@data-product]/@data-product | //*[@data-product]//a/@href"
+    x = _with_xml(sp).select("page_id", "website", xp(F.col("xml"), "//*[@data-product]/@data-product").alias("products"),
+                             xp(F.col("xml"), both).alias("values"))
+    no_links = F.array().cast("array<string>")
+
+    def read(links: Column, value: Column) -> Column:
+        """Start the next element at its attribute; a link belongs to the element before it, unless that has one."""
+        at = F.size(links)
+        return F.when(value == F.get("products", at), F.concat(links, F.array(F.lit(None).cast("string")))).when(
+            F.get(links, at - 1).isNull(), F.concat(F.slice(links, 1, at - 1), F.array(value))).otherwise(links)
+
+    links = F.aggregate("values", no_links, read)
+    pairs = F.arrays_zip(F.col("products").alias("product"), links.alias("link"))
+    return x.where(F.size("products") > 0).select("page_id", "website", F.posexplode(pairs).alias("pos", "p")).select(
+        "page_id", "website", F.col("pos").cast("int").alias("pos"), F.col("p.product").alias("product"), F.col("p.link").alias("link"))
+
+
+#: Marks the numbers of a JSON text while they are kept as text.
+_MARK = "\ue000"
+
+
+def product_values(product: str) -> Column:
+    """The top-level keys of a JSON object with their values as text; NULL if the text is no valid JSON object.
+
+    The parser drops trailing zeros of numbers, so they are read as marked texts.
+    """
     outside_strings = r'(?:[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+'
-    quoted = F.regexp_replace("j", rf"\G({outside_strings})(-?[0-9][0-9.eE+-]*+)", '$1"$2"')
-    m = e.select("page_id", "website", F.col("pos").cast("int").alias("pos"),
-                 F.from_json(quoted, "map<string,string>").alias("exact"),
-                 F.explode(F.from_json("j", "map<string,string>")).alias("key", "value"))
-    value = F.when(F.col("value").rlike("^-?[0-9]"), F.col("exact")[F.col("key")]).otherwise(F.col("value"))
-    return m.select("page_id", "website", "pos", "key", value.alias("value"))
+    quoted = F.regexp_replace(product, rf"\G({outside_strings})(-?[0-9][0-9.eE+-]*+)", f'$1"{_MARK}$2{_MARK}"')
+    values = F.when(is_json(product), F.from_json(quoted, "map<string,string>"))
+    return F.transform_values(values, lambda _, v: F.regexp_replace(v, f'"?{_MARK}([^{_MARK}]*){_MARK}"?', "$1"))
+
+
+def embedded_products(pages: DataFrame) -> DataFrame:
+    """(page_id, website, pos, key, value) of the JSON in data-product attributes."""
+    return _product_elements(pages).select("page_id", "website", "pos", F.explode(product_values("product")).alias("key", "value"))
+
+
+#: Keys of embedded product data and the listing columns they fill.
+PRODUCT_KEYS = {"id": "website_id", "name": "name", "price": "price", "brand": "winery"}
+
+
+def extract_embedded(pages: DataFrame) -> DataFrame:
+    """Raw listing rows of the shops that keep their product data on listing pages, with page_id and pos."""
+    x = _product_elements(pages).withColumn("values", product_values("product")).where(F.size("values") > 0)
+    fields = {column: F.col("values")[key] for key, column in PRODUCT_KEYS.items()}
+    fields |= {"url": F.col("link"), "website": F.col("website")}
+    return x.select("page_id", "pos", *[fields.get(c, _null()).alias(c) for c in LISTING_TEXT_COLUMNS])

@@ -31,6 +31,12 @@ def crawl_to_raw(spark: SparkSession, tables: str, target: str, quarantine: str)
     sinks.store_checked(checked, target, quarantine)
 
 
+def stub_shops_to_raw(spark: SparkSession, tables: str, target: str, quarantine: str) -> None:
+    """Append the listings embedded in the stub shops' pages to the raw table, like :func:`crawl_to_raw`."""
+    rows = sites.extract_embedded(read_table(spark, tables, "shop_pages", SHOP_PAGES))
+    sinks.store_checked(cleaning.validate_rows(rows, LISTING_TEXT_COLUMNS).drop("page_id", "pos"), target, quarantine)
+
+
 def clean_to_table(spark: SparkSession, tables: str, target: str, quarantine: str) -> None:
     """Clean the three cleanable retailers from the raw table into the cleaned table."""
     raw = read_table(spark, tables, "raw_bottles")

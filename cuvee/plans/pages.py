@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cuvee.operators import cleaning, links, sites
+from cuvee.operators import cleaning, label_mapping, links, sites
 from cuvee.schemas import LISTING_TEXT_COLUMNS, SHOP_PAGES
 from cuvee.sources.tables import read_table
 
@@ -64,6 +65,11 @@ def stub_products(spark: SparkSession, tables: str) -> DataFrame:
     return sites.embedded_products(_pages(spark, tables))
 
 
+def crawl_stub_shops(spark: SparkSession, tables: str) -> DataFrame:
+    """Listings of the shops whose product data is embedded in listing pages."""
+    return cleaning.accepted(checked(sites.extract_embedded(_pages(spark, tables)))).select("page_id", "pos", *LISTING_TEXT_COLUMNS)
+
+
 def listing_product_links(spark: SparkSession, tables: str) -> DataFrame:
     return sites.product_links(_pages(spark, tables))
 
@@ -103,3 +109,11 @@ def published_offers(spark: SparkSession, tables: str) -> DataFrame:
     """The current cleaned offer of every shop."""
     from cuvee.operators.offers import OFFER_COLUMNS, current_offers
     return cleaning.accepted(current_offers(_pages(spark, tables), read_table(spark, tables, "grape_entries"))).select(*OFFER_COLUMNS)
+
+
+def proposed_label_columns(spark: SparkSession, tables: str) -> DataFrame:
+    """The listing column that the values of every shop label point to."""
+    pages = _pages(spark, tables)
+    embedded = sites.embedded_products(pages).select("website", F.col("key").alias("label"), "value")
+    labelled = sites.attribute_pairs(pages).select("website", "label", "value").union(embedded)
+    return label_mapping.propose_columns(labelled, [read_table(spark, tables, "raw_bottles"), sites.extract_products(pages)])

@@ -72,9 +72,23 @@ def test_next_review_page_of_each_vintage(spark):
 
 
 def test_embedded_numbers_keep_their_digits(spark):
-    product = '{"price": 1.50, "name": "lot 1.50 \\"x\\"", "id": -7, "new": true, "none": null, "tags": {"a": 1}}'
-    html = f"<div data-product='{product}'>a</div><div data-product='[1'>b</div>"
+    product = '{"price": 1.50, "name": "lot 1.50 \\"x\\"", "id": -7, "new": true, "none": null, "tags": {"a": 1.50, "b": ["1.0", 2.0]}}'
+    html = f"<div data-product='{product}'>a</div><div data-product='[1'>b</div><div data-product='{{\"a\":1}} rest'>c</div>"
     values = {"page_id": 1, "url": "u", "html": html, "website": "vinatis", "fetched_at": None}
     rows = spark.createDataFrame([tuple(values[f.name] for f in SHOP_PAGES.fields)], SHOP_PAGES)
     assert {r.key: r.value for r in sites.embedded_products(rows).collect()} == {
-        "price": "1.50", "name": 'lot 1.50 "x"', "id": "-7", "new": "true", "none": None, "tags": '{"a":1}'}
+        "price": "1.50", "name": 'lot 1.50 "x"', "id": "-7", "new": "true", "none": None, "tags": '{"a":1.50,"b":["1.0",2.0]}'}
+
+
+def test_reviews_need_valid_json_and_keep_utc(spark):
+    """A body with trailing text is no JSON; times don't follow the clock changes of the session's zone."""
+    body = '{"reviews": [{"rating": 4, "note": "ok", "created_at": "2026-10-25T%s:30:00.000Z"}]}'
+    rows = [(1, "2015", 1, body % "00", DAY), (1, "2015", 2, body % "01", DAY), (1, "2015", 3, body % "02" + " rest", DAY)]
+    payloads = spark.createDataFrame(rows, "wine_id long, year string, page int, body string, fetched_at timestamp")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Paris")
+    try:
+        found = reviews.flatten_wine_reviews(payloads).selectExpr("page", "string(created_at)").collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert sorted(map(tuple, found)) == [(1, "2026-10-25 00:30:00"), (2, "2026-10-25 01:30:00")]
