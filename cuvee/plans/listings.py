@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cuvee.operators import catalog as C
 from cuvee.operators import listings as L
+from cuvee.operators.origins import contradictory_origins
 from cuvee.sources.tables import read_table
 
 
@@ -74,6 +75,12 @@ def completed_countries(spark: SparkSession, tables: str) -> DataFrame:
     return L.complete_countries(_typed(spark, tables))
 
 
+def doubtful_origins(spark: SparkSession, tables: str) -> DataFrame:
+    """Listings whose region or country contradicts most others of their appellation or region."""
+    appellations = _raw(spark, tables).select("id", "appellation")
+    return contradictory_origins(_typed(spark, tables).join(appellations, "id"))
+
+
 # Raw listings collapsed over exact copies of their 20 text columns (DuckDB; NULLs group together).
 DEDUPLICATED_LISTINGS_SQL = (
     "SELECT min(id) AS id, " + ", ".join(L.LISTING_TEXT_COLUMNS) + ", count(*) AS copies FROM raw_bottles "

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cuvee.operators import cleaning, label_mapping, links, sites
+from cuvee.operators import cleaning, label_mapping, link_ranking, links, sites
 from cuvee.schemas import LISTING_TEXT_COLUMNS, SHOP_PAGES
 from cuvee.sources.tables import read_table
 
@@ -90,6 +90,11 @@ def pending_products(spark: SparkSession, tables: str) -> DataFrame:
     return links.pending_links(_pages(spark, tables))
 
 
+def ranked_pending_products(spark: SparkSession, tables: str) -> DataFrame:
+    """Product pages never fetched, with their rank among all linked pages."""
+    return link_ranking.ranked_pending_links(_pages(spark, tables))
+
+
 def reachable_listings(spark: SparkSession, tables: str) -> DataFrame:
     return links.reachable_pages(_pages(spark, tables))
 
