@@ -286,11 +286,20 @@ def price_history_split(raw: DataFrame, partitions: int | None = None) -> DataFr
     boundaries (one row per slice) are resolved with windows over slices. No task
     receives all crawls of one product.
     """
-    work_dir(raw.sparkSession)
+    rows = cleaning.normalize_nulls(raw).filter(F.col("website_id").isNotNull())
+    return price_versions(rows.select("website", "website_id", "id", "price"), partitions)
+
+
+def price_versions(rows: DataFrame, partitions: int | None = None) -> DataFrame:
+    """(website, website_id, from_id, to_id, price, crawls): stretches of equal prices of each product.
+
+    ``rows`` are (website, website_id, id, price), with one row per ``id`` of a product; ``id`` may be of
+    any type that orders the rows.
+    """
+    work_dir(rows.sparkSession)
     key = ["website", "website_id"]
-    p = partitions or raw.sparkSession.sparkContext.defaultParallelism * 4
-    n = cleaning.normalize_nulls(raw).filter(F.col("website_id").isNotNull()).select(*key, "id", "price")
-    r = n.repartitionByRange(p, *key, "id").withColumn("pid", F.spark_partition_id()).checkpoint(eager=True)
+    p = partitions or rows.sparkSession.sparkContext.defaultParallelism * 4
+    r = rows.repartitionByRange(p, *key, "id").withColumn("pid", F.spark_partition_id()).checkpoint(eager=True)
     local = Window.partitionBy("pid", *key).orderBy("id")
     r = r.withColumn("lrn", F.row_number().over(local)).withColumn("lprev", F.lag("price").over(local))
     slices = r.groupBy("pid", *key).agg(F.count("*").alias("cnt"), F.max_by("price", "id").alias("last_price"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cuvee.operators import catalog as C
 from cuvee.operators import listings as L
+from cuvee.operators.offer_prices import instant_prices, price_index
 from cuvee.operators.origins import contradictory_origins
 from cuvee.sources.tables import read_table
 
@@ -81,6 +82,11 @@ def doubtful_origins(spark: SparkSession, tables: str) -> DataFrame:
     return contradictory_origins(_typed(spark, tables).join(appellations, "id"))
 
 
+def shop_price_index(spark: SparkSession, tables: str) -> DataFrame:
+    """How the prices of each shop move from month to month."""
+    return price_index(instant_prices(read_table(spark, tables, "offer_crawls")))
+
+
 # Raw listings collapsed over exact copies of their 20 text columns (DuckDB; NULLs group together).
 DEDUPLICATED_LISTINGS_SQL = (
     "SELECT min(id) AS id, " + ", ".join(L.LISTING_TEXT_COLUMNS) + ", count(*) AS copies FROM raw_bottles "

@@ -126,3 +126,13 @@ FRENCH_LISTING_COLUMNS = [
     "degre_alcool", "viticulture", "apogee", "price", "classement", "note_wa", "note_wd",
     "note_ws", "note_jmq", "website", "url",
 ]
+
+OFFER_CRAWLS = T.StructType([
+    T.StructField("crawl_id", T.LongType()),
+    T.StructField("website", T.StringType()),
+    T.StructField("website_id", T.StringType()),
+    T.StructField("name", T.StringType()),
+    T.StructField("price", T.StringType()),
+    T.StructField("url", T.StringType()),
+    T.StructField("crawled_at", T.TimestampNTZType()),
+])
