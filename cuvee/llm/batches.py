@@ -62,7 +62,11 @@ def hash_sample(df: DataFrame, key: Column, rows: int) -> DataFrame:
     total = df.count()
     if total <= rows:
         return df
-    return df.where(F.pmod(F.xxhash64(key), F.lit(1_000_000)) < int(1_000_000 * rows / total))
+    # The whole range of the hash is used, so that the share may be as small as it takes.
+    sample = df.where(F.xxhash64(key) < int(2**64 * rows / total) - 2**63)
+    if sample.isEmpty():
+        raise ValueError("no row was sampled from a table with rows; sample by a key with many values")
+    return sample
 
 
 def text_remainder(key: str, divisor: int) -> Column:

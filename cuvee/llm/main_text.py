@@ -26,7 +26,7 @@ KIND_SHARE = 0.1
 LEAST_SHARE = 0.5
 
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*+|[^>]*+)>|<[!?/][^>]*>|<[/!?]?\w[^<>]*\Z""", re.S)
-_ATTRIBUTE = re.compile(r"""(class|id|role|hidden|aria-hidden)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?(?=[\s/]|\Z)""", re.I)
+_ATTRIBUTE = re.compile(r"""([^\s=/"'>]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""")
 
 CONTAINERS = frozenset("body main article section div td".split())
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span "
@@ -39,21 +39,41 @@ FURNITURE_ROLES = frozenset("navigation banner contentinfo complementary search
 FURNITURE = re.compile(
     r"(?<![a-z])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|login|menu|modal|nav|navbar|"
     r"navigation|newsletter|notices?|pagination|popup|promo\w*|related|replies|respond|share|sharing|sidebar|signup|"
-    r"social|sponsor\w*|subscribe|toolbar|widget)(?![a-z])", re.I)
+    r"social|sponsor\w*|subscribe|toolbar)(?![a-z])", re.I)
+#: Class names that tell what a container has beside it or not, such as ``has-sidebar``.
+_ABOUT_OTHERS = re.compile(r"(?<!\S)(?:has|with|without|no|not)[-_]\S*", re.I)
+#: What looks like page furniture is the article itself if it holds over half of a page's text outside links, and
+#: all furniture together leaves less than this share of it.
+LEFT_OVER = 0.1
 #: Start tags that end an open element of the same group, up to the element that may hold them.
 _ENDS = {"li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
          "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}),
          "option": ({"option"}, {"select"})}
 
 
-def read_blocks(html: str | None) -> Iterator[tuple[str, bool, str]]:
-    """Text of a page in order, as (path of containers, whether it is a link's, text).
+def read_blocks(html: str | None) -> list[tuple[str, bool, str]]:
+    """Text of a page in order, as (path of containers, whether it is a link's, text), without page furniture."""
+    marked = list(_mark_blocks(html))
+    held: dict[int, int] = defaultdict(int)
+    total = left = 0
+    for _, link, text, furniture in marked:
+        length = 0 if link else len(text.strip())
+        total += length
+        left += 0 if furniture else length
+        for element in furniture if length else ():
+            held[element] += length
+    article = {e for e, size in held.items() if 2 * size > total and e >= 0} if left < LEFT_OVER * total else set()
+    return [(path, link, text) for path, link, text, furniture in marked if article.issuperset(furniture)]
 
-    Page furniture, scripts, styles and comments are left out. A single space stands for every block
-    boundary and line break. Unclosed elements end where HTML ends them.
+
+def _mark_blocks(html: str | None) -> Iterator[tuple[str, bool, str, tuple[int, ...]]]:
+    """Text of a page with the numbers of the furniture elements around it; -1 stands for hidden ones.
+
+    Scripts, styles and comments are left out. A single space stands for every block boundary and line break.
+    Unclosed elements end where HTML ends them.
     """
     html = html or ""
-    open_tags: list[tuple[str, str, bool, bool]] = [("", "", False, False)]  # tag, path, dropped, link
+    open_tags: list[tuple[str, str, tuple[int, ...], bool]] = [("", "", (), False)]  # tag, path, furniture, link
     at = 0
 
     def close(names: set[str], within: set[str]) -> None:
@@ -66,16 +86,16 @@ def read_blocks(html: str | None) -> Iterator[tuple[str, bool, str]]:
 
     while at < len(html):
         found = _TAG.search(html, at)
-        _, path, dropped, link = open_tags[-1]
-        if not dropped and (text := html[at : found.start() if found else len(html)]):
-            yield path, link, unescape(text)
+        _, path, furniture, link = open_tags[-1]
+        if text := html[at : found.start() if found else len(html)]:
+            yield path, link, unescape(text), furniture
         if not found:
             return
         at = found.end()
         if not (tag := (found[2] or "").lower()):
             continue
-        if tag not in INLINE and not dropped:
-            yield path, link, " "
+        if tag not in INLINE:
+            yield path, link, " ", furniture
         if found[1]:
             close({tag}, {"td", "th"} - {tag} if tag in INLINE or tag == "p" else set())
             continue
@@ -89,18 +109,21 @@ def read_blocks(html: str | None) -> Iterator[tuple[str, bool, str]]:
             close({"p"}, CONTAINERS | {"li", "blockquote", "table"})
         if tag in _ENDS:
             close(*_ENDS[tag])
-        _, path, dropped, link = open_tags[-1]
+        _, path, furniture, link = open_tags[-1]
         attributes = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in _ATTRIBUTE.finditer(found[3] or "")}
         if tag not in ("html", "body", "main", "article"):
             inside = "article" in path or "main" in path
-            dropped = (dropped or tag in FURNITURE_TAGS or tag == "header" and not inside or "hidden" in attributes
-                       or attributes.get("aria-hidden") == "true" or attributes.get("role") in FURNITURE_ROLES
-                       or bool(FURNITURE.search(f"{attributes.get('class', '')} {attributes.get('id', '')}")))
+            named = _ABOUT_OTHERS.sub("", f"{attributes.get('class', '')} {attributes.get('id', '')}")
+            if "hidden" in attributes or attributes.get("aria-hidden") == "true":
+                furniture = (*furniture, -1)
+            elif (tag in FURNITURE_TAGS or tag == "header" and not inside or attributes.get("role") in FURNITURE_ROLES
+                  or FURNITURE.search(named)):
+                furniture = (*furniture, at)
         if tag in CONTAINERS:
             names = sorted(set(re.sub(r"\d+", "", attributes.get("class", "")).split()))
             path = f"{path}>{'.'.join([tag, *names])}"
         if not (found[3] or "").endswith("/") or tag not in ("svg", "path"):
-            open_tags.append((tag, path, dropped, link or tag == "a"))
+            open_tags.append((tag, path, furniture, link or tag == "a"))
 
 
 def best_path(blocks: list[tuple[str, bool, str]]) -> str | None:
@@ -142,7 +165,7 @@ def text_at(blocks: list[tuple[str, bool, str]], path: str | None) -> str:
 
 def page_text(html: str | None, winners: list[str] | None) -> str:
     """Main text of a page, at its own best path if that is among the host's winners or none of them suits it."""
-    blocks = list(read_blocks(html))
+    blocks = read_blocks(html)
     own = best_path(blocks)
     text = text_at(blocks, own)
     if own not in (winners or []):
@@ -165,7 +188,7 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str =
     pages = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.col(html_col).alias("html")).withColumn(
         "host", F.lower(F.regexp_extract("url", r"^[^:/?#]*:?//(?:[^/?#@]*@)?([^/?#:]+)", 1)))
     votes = map_batches(pages.where("host <> ''").select("host", "html"),
-                        lambda b: {"host": b["host"], "path": [best_path(list(read_blocks(h))) for h in b["html"]]}, "host string, path string")
+                        lambda b: {"host": b["host"], "path": [best_path(read_blocks(h)) for h in b["html"]]}, "host string, path string")
     counts = votes.where("path is not null").groupBy("host", "path").count().checkpoint()
     hosts = counts.groupBy("host").agg(F.sum("count").alias("pages"), F.max_by("path", F.struct("count", "path")).alias("top"))
     often = (F.col("count") >= 2) & (F.col("count") >= KIND_SHARE * F.col("pages"))

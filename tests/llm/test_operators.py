@@ -15,6 +15,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from cuvee.llm import (bpe, embedding_dedup, jobs, language_id, license_scan, main_text, packing, quality_classifier,
                        quality_rules, simhash_dedup, substring_dedup)
+from cuvee.llm.batches import hash_sample
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 ODD = [None, "", " \n\t", "one", "ein Wort — é x", "A" * 5000, "x y " * 4000, "### $$ 12 34 !!", "á ΑΣ İ <|endoftext|>'s"]
@@ -264,6 +265,27 @@ def test_main_text_keeps_title_and_lead(spark):
     assert {r.page_id: r.text for r in got} == dict.fromkeys((1, 2, 3), f"Title Lead {long}End")
 
 
+@pytest.mark.parametrize("page", [
+    "<div class='content has-sidebar'>{}</div>", "<div class='widget Blog'>{}</div>", "<div class='elementor-widget elementor-text'>{}</div>",
+    "<form id=aspnetForm>{}</form>", "<div data-id='menu-3'>{}</div>", "<div title='A hidden gem'>{}</div>", "<div class='promo-page'>{}</div>"])
+def test_main_text_keeps_articles_that_look_like_furniture(page):
+    article = "<h1>Title</h1><p>" + "A long text goes on here. " * 30
+    sides = "<div class=sidebar>Latest posts of others</div><form>Your name <input> and address</form><div hidden>Not shown</div>"
+    for html in (page.format(article + sides), page.format(article) + sides):
+        assert main_text.page_text(f"<body><nav><a>Menu</a></nav>{html}", None) == "Title " + ("A long text goes on here. " * 30).strip()
+
+
+def test_samples_of_huge_tables(spark, monkeypatch):
+    """A sample is as small a share of a table as it takes; none at all is an error."""
+    rows = spark.range(50000)
+    assert 800 < hash_sample(rows, F.col("id"), 1000).count() < 1200 and hash_sample(rows, F.col("id"), 50000).count() == 50000
+    monkeypatch.setattr(type(rows), "count", lambda _: 10**11)
+    shares = [hash_sample(rows, F.col("id"), n).selectExpr("count(*)").first()[0] for n in (10**8, 10**9)]
+    assert 20 < shares[0] < 90 and 400 < shares[1] < 600
+    with pytest.raises(ValueError):
+        hash_sample(rows, F.lit(1), 10)
+
+
 def test_main_text_of_hosts_with_two_kinds_of_pages(spark):
     long = "A long text goes on here. " * 20
     rows = [(i, "https://h.example/a", f"<body><div><p>{long}</div><section><a>{'Link ' * 9}</a></section>") for i in range(6)]
