@@ -42,9 +42,9 @@ FURNITURE = re.compile(
     r"social|sponsor\w*|subscribe|toolbar)(?![a-z])", re.I)
 #: Class names that tell what a container has beside it or not, such as ``has-sidebar``.
 _ABOUT_OTHERS = re.compile(r"(?<!\S)(?:has|with|without|no|not)[-_]\S*", re.I)
-#: What looks like page furniture is the article itself if it holds over half of a page's text outside links, and
-#: all furniture together leaves less than this share of it.
-LEFT_OVER = 0.1
+#: What only looks like page furniture, by its name or as a form, is the article itself if it holds over half of a
+#: page's text outside links, this many characters at least, and all furniture together leaves less than this share.
+ARTICLE_LENGTH, LEFT_OVER = 300, 0.1
 #: Start tags that end an open element of the same group, up to the element that may hold them.
 _ENDS = {"li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
          "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}),
@@ -62,12 +62,12 @@ def read_blocks(html: str | None) -> list[tuple[str, bool, str]]:
         left += 0 if furniture else length
         for element in furniture if length else ():
             held[element] += length
-    article = {e for e, size in held.items() if 2 * size > total and e >= 0} if left < LEFT_OVER * total else set()
+    article = {e for e, size in held.items() if e >= 0 and size >= ARTICLE_LENGTH and 2 * size > total} if left < LEFT_OVER * total else set()
     return [(path, link, text) for path, link, text, furniture in marked if article.issuperset(furniture)]
 
 
 def _mark_blocks(html: str | None) -> Iterator[tuple[str, bool, str, tuple[int, ...]]]:
-    """Text of a page with the numbers of the furniture elements around it; -1 stands for hidden ones.
+    """Text of a page with the numbers of the furniture elements around it; -1 stands for those that are certain.
 
     Scripts, styles and comments are left out. A single space stands for every block boundary and line break.
     Unclosed elements end where HTML ends them.
@@ -114,10 +114,10 @@ def _mark_blocks(html: str | None) -> Iterator[tuple[str, bool, str, tuple[int,
         if tag not in ("html", "body", "main", "article"):
             inside = "article" in path or "main" in path
             named = _ABOUT_OTHERS.sub("", f"{attributes.get('class', '')} {attributes.get('id', '')}")
-            if "hidden" in attributes or attributes.get("aria-hidden") == "true":
+            if ("hidden" in attributes or attributes.get("aria-hidden") == "true" or attributes.get("role") in FURNITURE_ROLES
+                    or tag in FURNITURE_TAGS - {"form"} or tag == "header" and not inside):
                 furniture = (*furniture, -1)
-            elif (tag in FURNITURE_TAGS or tag == "header" and not inside or attributes.get("role") in FURNITURE_ROLES
-                  or FURNITURE.search(named)):
+            elif tag == "form" or FURNITURE.search(named):
                 furniture = (*furniture, at)
         if tag in CONTAINERS:
             names = sorted(set(re.sub(r"\d+", "", attributes.get("class", "")).split()))
