@@ -7,6 +7,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -176,6 +177,37 @@ def test_large_group_of_similar_vectors_is_linked(spark):
     assert {got[i].component_id for i in range(0, 1500, 3)} == {0}
 
 
+def test_vectors_without_partners(spark):
+    """Made-up tables without usable vectors, and one whose other columns are named like the results."""
+    empty = spark.createDataFrame([], "vec_id long, embedding array<float>")
+    assert embedding_dedup.link_embeddings(empty).collect() == []
+    rows = [(1, None), (2, [0.0, 0.0]), (3, [])]
+    got = embedding_dedup.link_embeddings(spark.createDataFrame(rows, "vec_id long, embedding array<float>")).collect()
+    assert sorted(map(tuple, got)) == [(1, 0, 1), (2, 0, 2), (3, 0, 3)]
+    clash = [(1, [1.0, 0.0], 7, "a"), (2, [1.0, 0.1], 8, "b"), (3, [0.0, 1.0], 9, None), (3, [0.0, 1.0], 9, None)]
+    got = embedding_dedup.link_embeddings(
+        spark.createDataFrame(clash, "vec_id long, embedding array<float>, n_links int, key string")).collect()
+    assert sorted(map(tuple, got)) == [(1, 1, 1), (2, 1, 1), (3, 1, 3), (3, 1, 3)]
+
+
+def test_directions_for_similar_vectors_grow_slowly():
+    few, many = (embedding_dedup.plan_windows(n, 0.9) for n in (50_000, 50_000_000))
+    assert many[0] * many[1] < 10 * few[0] * few[1] and many[2] < 4 * few[2]
+
+
+def test_large_window_is_compared_in_blocks(monkeypatch):
+    """Every pair of rows comes up once, within a window and between two parts of it."""
+    monkeypatch.setattr(embedding_dedup, "BLOCK", 3)
+    for other in 0, 1:
+        window = pd.DataFrame({"key": range(11), "part": [i % 2 * other for i in range(11)], "one": 0, "other": other})
+        pairs = Counter()
+        for block, half in embedding_dedup.blocks_of(window):
+            keys = block["key"].tolist()
+            pairs.update(frozenset((a, b)) for i, a in enumerate(keys) for j, b in enumerate(keys)
+                         if i < j and (not half or i < half <= j))
+        assert pairs == Counter(frozenset((a, b)) for a in range(11) for b in range(a) if not other or (a - b) % 2)
+
+
 def test_simhash_groups(docs, texts, empty):
     def fingerprint(text):
         words = WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
