@@ -1,8 +1,8 @@
 """Near-duplicate embeddings, found by counting collisions in many one-dimensional projections.
 
 Every vector is projected onto a set of random directions, and onto their combinations: a sum of two or
-three directions is a random direction too, and its projection is the sum of theirs. A few thousand
-directions thus stand for as many projections as a large table needs. Similar vectors meet far more often
+three directions is a random direction too, and its projection is the sum of theirs. Some thousand
+directions thus stand for the millions of projections that a large table needs. Similar vectors meet far more often
 than others near the ends of projections, so a window there collides with few strangers. Every vector
 enters the same number of windows, those at the ends it lies furthest towards. This depends on no other
 vector, so a group of similar vectors is found whatever its share of all. Pairs with enough collisions are

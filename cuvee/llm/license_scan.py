@@ -83,6 +83,31 @@ for _code, _title in {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "B
     TEMPLATES[f"CC-{_code}-4.0-text"] = (
         "By exercising the Licensed Rights (defined below), You accept and agree to be bound by the terms and conditions of "
         f"this Creative Commons {{{_title} 4.0}} International Public License")
+#: Short names of licences in running text, as in "released under the GPL v3".
+SHORT_NAMES = {
+    "Apache-2.0": ["Apache License 2.0", "Apache License v2.0", "Apache 2.0", "Apache-2.0"],
+    "GPL-2.0": ["GPL v2", "GPLv2", "GPL version 2", "GPL 2.0", "GPL-2.0"],
+    "GPL-3.0": ["GPL v3", "GPLv3", "GPL version 3", "GPL 3.0", "GPL-3.0"],
+    "LGPL-2.1": ["LGPL v2.1", "LGPLv2.1", "LGPL version 2.1", "LGPL 2.1", "LGPL-2.1"],
+    "LGPL-3.0": ["LGPL v3", "LGPLv3", "LGPL version 3", "LGPL 3.0", "LGPL-3.0"],
+    "AGPL-3.0": ["AGPL v3", "AGPLv3", "AGPL version 3", "AGPL 3.0", "AGPL-3.0"],
+    "MPL-2.0": ["MPL v2", "MPL 2.0", "MPL-2.0", "Mozilla Public License 2.0"],
+    "MIT": ["MIT License", "MIT Licence"],
+    "ISC": ["ISC License", "ISC Licence"],
+    "BSD-2-Clause": ["BSD 2-Clause", "BSD-2-Clause", "2-Clause BSD"],
+    "BSD-3-Clause": ["BSD 3-Clause", "BSD-3-Clause", "3-Clause BSD"],
+    "CC0-1.0": ["CC0", "CC0-1.0"],
+}
+#: Further ways of writing a template; all are reported by its name.
+VARIANTS = {f"{name}-notice": [f"under {{{short}}}" for short in known] for name, known in SHORT_NAMES.items()}
+for _name in [n for n in TEMPLATES if re.fullmatch(r"CC-[A-Z-]+-\d\.\d", n)]:
+    _title, _version = re.search(r"{(\S+) (\S+)}", TEMPLATES[f"{_name}-header"]).groups()
+    VARIANTS[f"{_name}-notice"] = [f"Creative Commons {{{_title} {_version}}}", f"Creative Commons {{{_title} License {_version}}}",
+                                   f"under {{{_name}}}"]
+#: Machine-readable tags name a licence by its identifier, GNU licences with a suffix.
+for _name in [n.removesuffix("-notice") for n in VARIANTS]:
+    VARIANTS[f"{_name}-tag"] = [f"{{SPDX-License-Identifier {_name}{end}}}" for end in
+                                (["", "-only", "-or-later"] if "GPL" in _name else [""])]
 #: Templates with more words are looked for by runs of their words.
 LONG = 100
 _WORD = re.compile(r"[^\W_]+(?:[.-][^\W_]+)*")
@@ -182,11 +207,11 @@ def find_template(words: list[str], template: list[str], coverage: float,
     return found
 
 
-def best_passages(words: list[str], known: dict[str, tuple[list[str], list[range]]],
+def best_passages(words: list[str], known: list[tuple[str, tuple[list[str], list[range]]]],
                   coverage: float) -> list[tuple[str, float, int, int]]:
     """Passages (name, share, first word, end) of all templates; where some overlap, the one with most words found."""
     seen, found = set(words), []
-    for name, (template, needed) in known.items():
+    for name, (template, needed) in known:
         if all(template[j] in seen for p in needed for j in p):
             found += [(share * len(template), share, name, start, end)
                       for start, end, share in find_template(words, template, coverage, needed)]
@@ -203,9 +228,12 @@ def scan_licenses(docs: DataFrame, templates: dict[str, str] | None = None, cove
 
     ``templates`` are texts by name, with the words that tell a licence from others in braces.
     Words are compared without case and punctuation over whole texts. Null and empty texts have no
-    passages; repeated rows and null ids are scanned like any other row; other columns are ignored.
+    passages, and an empty table gives no rows; repeated rows and null ids are scanned like any other row;
+    other columns are ignored. Without ``templates``, the standard texts and short notices are looked for.
     """
-    known = {name: read_template(text) for name, text in (templates or standard_templates()).items()}
+    known = [(name, read_template(text)) for name, text in (standard_templates() if templates is None else templates).items()]
+    if templates is None:
+        known += [(name, read_template(text)) for name, texts in VARIANTS.items() for text in texts]
 
     def scan(batch: dict) -> dict:
         out: dict[str, list] = {k: [] for k in (id_col, "license", "coverage", "first_word", "end_word")}

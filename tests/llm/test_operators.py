@@ -121,6 +121,40 @@ def test_licences():
     assert license_scan.align("a b c d e".split(), "a x c e d".split())[:2] == [(0, 0), (2, 2)]
 
 
+def test_alignment_equals_the_longest_common_sequence():
+    """Made-up word lists: exact where every word is unique, and never out of order where words repeat."""
+    rng = random.Random(4)
+    for unique in (True, False) * 60:
+        one, other = ([f"w{n}" for n in (rng.sample(range(25), 18) if unique else rng.choices(range(9), k=18))] for _ in range(2))
+        best = [[0] * 19 for _ in range(19)]
+        for i in range(18):
+            for j in range(18):
+                best[i + 1][j + 1] = best[i][j] + 1 if one[i] == other[j] else max(best[i][j + 1], best[i + 1][j])
+        pairs = license_scan.align(one, other)
+        assert all(one[i] == other[j] for i, j in pairs)
+        assert all(a[0] < b[0] and a[1] < b[1] for a, b in zip(pairs, pairs[1:]))
+        assert len(pairs) == best[18][18] if unique else len(pairs) <= best[18][18]
+
+
+def test_short_licence_notices(spark):
+    """Made-up sentences that name a licence in the usual short ways, and some that only look like it."""
+    assert found_licences(spark, [
+        "Licensed under the Apache License 2.0.", "Licensed under Apache-2.0.", "// SPDX-License-Identifier: MIT", "released under the GPL v3.",
+        "Creative Commons Attribution-ShareAlike License 4.0", "SPDX-License-Identifier: GPL-2.0-or-later", "available under the MIT license",
+        "This is GPLv2 software, distributed under the GPLv2.", "Text under CC-BY-4.0.", "Creative Commons Attribution 3.0 Unported",
+        "SPDX-License-Identifier: Foo, not MIT", "They study under Apache pilots at MIT, version 2.0"]) == [
+        ["Apache-2.0-notice"], ["Apache-2.0-notice"], ["MIT-tag"], ["GPL-3.0-notice"],
+        ["CC-BY-SA-4.0-notice"], ["GPL-2.0-tag"], ["MIT"], ["GPL-2.0-notice"], ["CC-BY-4.0-notice"], ["CC-BY-3.0-notice"], [], []]
+
+
+def test_licences_in_odd_rows(spark, docs, empty):
+    rows = [(None, "Released under the MIT License", "x"), (1, None, "y"), (1, "", None), (2, "Released under the MIT License", "x"),
+            (2, "Released under the MIT License", "x")]
+    found = license_scan.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string, license string")).collect()
+    assert Counter((r.doc_id, r.license) for r in found) == {(None, "MIT"): 1, (2, "MIT"): 2}
+    assert license_scan.scan_licenses(docs).count() == license_scan.scan_licenses(empty).count() == 0
+
+
 def found_licences(spark, notices):
     rows = spark.createDataFrame(list(enumerate(f"Some words first. {n} And more." for n in notices)), "doc_id long, text string")
     found = {i: [] for i in range(len(notices))}
@@ -191,8 +225,10 @@ def test_vectors_without_partners(spark):
 
 
 def test_directions_for_similar_vectors_grow_slowly():
+    """Combined in pairs, directions grow with the square root of all windows that are entered."""
     few, many = (embedding_dedup.plan_windows(n, 0.9) for n in (50_000, 50_000_000))
-    assert many[0] * many[1] < 10 * few[0] * few[1] and many[2] < 4 * few[2]
+    assert few[0] == many[0] == 2 and many[2] < 4 * few[2]
+    assert many[1] <= 1.1 * few[1] * (1000 * many[2] / few[2]) ** 0.5
 
 
 def test_large_window_is_compared_in_blocks(monkeypatch):
