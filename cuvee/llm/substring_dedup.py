@@ -21,6 +21,8 @@ from cuvee.llm.batches import map_batches
 
 #: Words of a phrase.
 PHRASE = 10
+#: Occurrences of a phrase whose windows one task compares; those of a more common phrase go to several.
+TASK = 5000
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _NOTHING = (np.zeros(0, np.int64), np.zeros(0, np.int64))
 
@@ -40,8 +42,9 @@ def lowest_phrases(words: list[bytes], window: int) -> tuple[np.ndarray, np.ndar
     return key.view(np.int64), sliding_window_view(key, span).argmin(1) + np.arange(n - span + 1)
 
 
-def windows_at_phrases(texts: list[str], positions: list[list[int]], window: int) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Per text, the starts and 128-bit hashes of the windows whose lowest phrase recurs.
+def windows_at_phrases(texts: list[str], positions: list[list[int]],
+                       window: int) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Per text, the starts and 128-bit hashes of the windows whose lowest phrase recurs, and that phrase's place.
 
     ``positions`` says where each text has recurring phrases; the automaton finds the same places again.
     """
@@ -57,11 +60,12 @@ def windows_at_phrases(texts: list[str], positions: list[list[int]], window: int
         text = f" {line.decode('utf-8', 'surrogatepass')} "
         ends = np.cumsum([1 + len(w.decode("utf-8", "surrogatepass")) for w in words])
         hits = np.searchsorted(ends, [end for end, _ in phrases.iter(text)]) - PHRASE + 1
-        starts = np.flatnonzero(np.isin(lowest_phrases(words, window)[1], hits))
+        lowest = lowest_phrases(words, window)[1]
+        starts = np.flatnonzero(np.isin(lowest, hits))
         bounds = np.concatenate([[0], np.cumsum([1 + len(w) for w in words])])
         spans = zip(bounds[starts].tolist(), (bounds[starts + window] - 1).tolist())
         keys = b"".join([xxh3_128_digest(line[a:b]) for a, b in spans])
-        out.append((starts, np.frombuffer(keys, np.int64).reshape(-1, 2)))
+        out.append((starts, np.frombuffer(keys, np.int64).reshape(-1, 2), lowest[starts]))
     return out
 
 
@@ -97,18 +101,26 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, id_col: str = "d
 
     keys = f"id {id_type}, id_hash long, digest long"
     picked = map_batches(unique, phrases, f"{keys}, phrase long, at int")
-    recurring = picked.groupBy("phrase").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a < b").select("phrase")
-    marked = picked.join(recurring, "phrase").groupBy(*key).agg(F.collect_list("at").alias("phrases"))
+    # A place and the number of parts that its phrase is dealt out in travel as one number.
+    recurring = picked.groupBy("phrase").agg(F.min("id").alias("a"), F.max("id").alias("b"), F.count("*").alias("n")).where(
+        "a < b").select("phrase", F.ceil(F.col("n") / TASK).alias("parts"))
+    marked = picked.join(recurring, "phrase").groupBy(*key).agg(
+        F.collect_list(F.shiftleft("parts", 32) + F.col("at")).alias("phrases"))
 
     def windows(batch: dict) -> dict:
-        found = windows_at_phrases(batch["text"], batch["phrases"], window)
-        each, hashes = [len(at) for at, _ in found], np.concatenate([k for _, k in found])
+        parts = [{p & 0xFFFFFFFF: p >> 32 for p in phrases} for phrases in batch["phrases"]]
+        found = windows_at_phrases(batch["text"], [list(p) for p in parts], window)
+        each, hashes = [len(at) for at, _, _ in found], np.concatenate([k for _, k, _ in found])
         return {k: np.repeat(np.array(batch[k]), each) for k in ("id", *key)} | {
-            "at": np.concatenate([at for at, _ in found]), "h1": hashes[:, 0], "h2": hashes[:, 1]}
-
-    near = map_batches(unique.join(marked, key), windows, f"{keys}, at int, h1 long, h2 long")
-    earliest = near.groupBy("h1", "h2").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a < b").select("h1", "h2", "a")
-    repeated = near.join(earliest, ["h1", "h2"]).where("id > a").groupBy(*key).agg(F.collect_list("at").alias("repeats"))
+            "at": np.concatenate([at for at, _, _ in found]), "h1": hashes[:, 0], "h2": hashes[:, 1],
+            "parts": [p[i] for p, (_, _, lowest) in zip(parts, found) for i in lowest.tolist()]}
+
+    # Equal windows have the same lowest phrase, so they agree on the number of parts. Each part gets the earliest id.
+    near = map_batches(unique.join(marked, key), windows, f"{keys}, at int, h1 long, h2 long, parts int")
+    earliest = near.groupBy("h1", "h2").agg(F.min("id").alias("a"), F.max("id").alias("b"), F.max("parts").alias("parts")).where(
+        "a < b").select("h1", "h2", "a", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
+    dealt = near.withColumn("part", F.pmod(F.xxhash64("digest", "at"), F.col("parts")).cast("int")).drop("parts")
+    repeated = dealt.join(earliest, ["h1", "h2", "part"]).where("id > a").groupBy(*key).agg(F.collect_list("at").alias("repeats"))
 
     def cut(batch: dict) -> dict:
         out: dict[str, list] = {id_col: batch["id"], "n_words": [], "n_removed": [], "text": [], "text_hash": batch["digest"]}

@@ -282,7 +282,10 @@ def test_close_fingerprints_are_connected():
         assert all(find(int(p)) == find(int(q)) for q in points[np.bitwise_count(points ^ p) <= 3])
 
 
-def test_repeated_passages(docs, empty):
+@pytest.mark.parametrize("task", [substring_dedup.TASK, 4])
+def test_repeated_passages(docs, empty, monkeypatch, task):
+    """Also with common phrases dealt out in many parts."""
+    monkeypatch.setattr(substring_dedup, "TASK", task)
     rows = docs.collect()
     first = {}
     for r in rows:
