@@ -51,6 +51,16 @@ def test_similar_names_equal_brute_force(spark, items):
     assert got == expected and len(got) > 50
 
 
+def test_names_of_the_same_syllables_rarely_meet(spark):
+    rng = random.Random(5)
+    syllables = ["cha", "mar", "roc", "val", "lin", "ber", "dou", "fle", "sa", "mon", "pel", "tor"]
+    names = sorted({" ".join("".join(rng.choices(syllables, k=3)) for _ in range(2)) + f" {rng.randint(1985, 2023)}" for _ in range(3000)})
+    rows = spark.createDataFrame([(n,) for n in names], "name string")
+    shared = similar_names._described(rows, 0.8).select(F.explode("signatures").alias("s")).groupBy("s").count()
+    pairs = shared.agg(F.sum(F.expr("count * (count - 1) div 2"))).first()[0]
+    assert pairs < 10 * len(names)
+
+
 def test_same_wines_follow_chains(spark, items):
     rows = [{"website": w, "name": n.upper()} for w, n in items for _ in range(2)] + [{"website": "a", "name": "None"}, {"website": "a"}]
     key = {x: (x[0], " ".join(x[1].split())) for x in items}
