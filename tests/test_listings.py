@@ -61,6 +61,18 @@ def test_names_of_the_same_syllables_rarely_meet(spark):
     assert pairs < 10 * len(names)
 
 
+def test_long_names_of_common_words_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(similar_names, "BLOCK", 32)
+    rng = random.Random(9)
+    words = ["".join(rng.choices("abcdefghijklmnop", k=7)) for _ in range(40)]
+    names = [" ".join(rng.sample(words, rng.randint(18, 38))) for _ in range(120)]
+    names += [n[:rng.randint(90, len(n))] + " " + rng.choice(words) for n in names]
+    items = sorted({(rng.choice("ab"), n) for n in names})
+    got = sorted(tuple(r) for r in similar_names.similar_names(spark.createDataFrame(items, "website string, name string")).collect())
+    expected = sorted((*x, *y, jaccard(x[1], y[1])) for x, y in combinations(items, 2) if x[0] != y[0] and jaccard(x[1], y[1]) >= 0.8)
+    assert got == expected and len(got) > 10
+
+
 def test_same_wines_follow_chains(spark, items):
     rows = [{"website": w, "name": n.upper()} for w, n in items for _ in range(2)] + [{"website": "a", "name": "None"}, {"website": "a"}]
     key = {x: (x[0], " ".join(x[1].split())) for x in items}
