@@ -41,6 +41,25 @@ def test_most_terms_are_never_scored():
         assert found == (int(scores.argmax()), int(scores.max()))
 
 
+def test_scores_below_the_least_are_not_looked_for():
+    terms = ["merlot", "syrah", "pinot noir", "pinot gris"]
+    index = TermIndex(terms)
+    for word in ("merlott", "pinot", "syr", "chardonnay", "pinot noir", ""):
+        found = index.best(word)
+        for least in (1, 50, 80, 100):
+            assert index.best(word, least) == (found if found[1] >= least else (-1, 0))
+
+
+def test_each_spelling_is_scored_once(spark):
+    """A filter on the score must not move the scoring before equal spellings are put together."""
+    words = spark.createDataFrame([("merlott",)] * 50 + [("syrahh",)] * 50, "norm string")
+    scored = matching.score_terms(words, matching.dictionary_candidates(_dictionary(spark))).where("score >= 80")
+    assert [tuple(r) for r in scored.collect()] == [("merlott", "merlot", 92)]
+    # The plan lists a step before those that feed it.
+    plan = scored._jdf.queryExecution().optimizedPlan().toString()
+    assert 0 <= plan.rindex("Arrow") < plan.index("Aggregate")
+
+
 def _dictionary(spark):
     rows = [(1, "Merlot", None, None, True), (2, "Cabernet Franc", None, "", True), (3, "Chenin Blanc", None, None, True),
             (4, "Gewurztraminer", None, None, True), (5, "Poulsard", None, None, True), (6, "Prensal", None, None, True),
