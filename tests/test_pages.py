@@ -2,6 +2,8 @@
 
 import xml.dom.minidom
 
+from pyspark.sql import functions as F
+
 from cuvee.operators import html, sites
 from cuvee.schemas import SHOP_PAGES
 
@@ -70,3 +72,22 @@ def test_listing_links(spark):
     p = _pages(spark)
     assert [tuple(r) for r in sites.product_links(p).collect()] == [(5, "twil", 0, "u1")]
     assert sites.next_page_links(p).first().next_url == "https://a.example/france.html?p=2"
+
+
+def test_values_are_read_as_xpath_finds_them_in_one_pass(spark):
+    page = ("<html><body><div class='a'>one &amp;\r\n two<script>x</script> three<br>four<div class='a'>inner <b>B</b> end</div>last</div>"
+            "<ul><li><a href='u\n1'>x</a><li data-p=''><a href='u2'>y</a><a>z</a></ul><p>\x01</p><p>cut")
+    paths = ["//div[@class='a']/text()", "//ul//a/@href", "//li[@data-p]/a/text()", "(//li/a)[2]/text()", "//p/text()", "//*/b/text()",
+             "//li/@data-p | //li/a/@href", "//h1/text()"]
+    pages = spark.createDataFrame([(1, "shop", page), (2, "shop", ""), (3, "shop", None)], "page_id long, website string, html string")
+    found = html.Paths(F.col("found"))
+    columns = [html.xp(found, p).alias(str(i)) for i, p in enumerate(paths)]
+    got = html.read_pages(pages, {"shop": found}).orderBy("page_id").select(*columns).collect()
+    xml = html.to_xml(pages).orderBy("page_id")
+    assert got == xml.select(*[html.xp(F.col("xml"), p).alias(str(i)) for i, p in enumerate(paths)]).collect()
+    assert got[0][1] == ["u\n1", "u2"] and got[0][3] == ["y"]
+
+
+def test_product_pages_are_parsed_once(spark):
+    plan = sites.extract_products(_pages(spark))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("MapInArrow") == 1 and "xpath" not in plan
