@@ -91,3 +91,11 @@ def test_values_are_read_as_xpath_finds_them_in_one_pass(spark):
 def test_product_pages_are_parsed_once(spark):
     plan = sites.extract_products(_pages(spark))._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("MapInArrow") == 1 and "xpath" not in plan
+
+
+def test_few_pages_are_in_memory_at_once(spark):
+    """Each batch of pages is bounded, however many pages a partition holds."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "10000")
+    pages = spark.createDataFrame([(1, "shop", "<p>a</p>")], "page_id long, website string, html string")
+    assert html.to_xml(pages).count() == 1
+    assert int(spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")) <= 500
