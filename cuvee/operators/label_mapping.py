@@ -35,8 +35,9 @@ def _traits(text: Column) -> Column:
     # Numbers count by their whole part, so that prices need not agree to the cent.
     words = F.filter(F.split(F.regexp_replace(text, r"(?<=[0-9])\.[0-9]+", ""), r"[^\p{L}\p{N}]+"), lambda w: w != "")
     shape = F.regexp_replace(F.regexp_replace(text, r"\p{L}+", "a"), "[0-9]", "9")
-    return F.concat(F.array(trait("value", text, F.lit(1.0)), trait("shape", shape, F.lit(1.0))),
-                    F.transform(words, lambda w: trait("word", w, 1.0 / F.size(words))))
+    # The outer pass, over an array of one, names the words: they would be split again for the weight of each.
+    weighted = F.transform(F.array(words), lambda ws: F.transform(ws, lambda w: trait("word", w, 1.0 / F.size(ws))))
+    return F.concat(F.array(trait("value", text, F.lit(1.0)), trait("shape", shape, F.lit(1.0))), F.get(weighted, 0))
 
 
 def _spread(values: DataFrame, owner: list[str]) -> DataFrame:

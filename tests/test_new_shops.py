@@ -2,7 +2,9 @@
 
 import random
 
+from pyspark.sql import functions as F
 
+from cuvee.operators import label_mapping
 from cuvee.operators.label_mapping import propose_columns
 from cuvee.plans import jobs, pages
 from cuvee.schemas import LISTING_TEXT_COLUMNS, SHOP_PAGES
@@ -60,3 +62,9 @@ def test_labels_are_mapped_by_their_values(spark):
         "empty": (0, None), "blank": (0, None), "unlike": (1, None), None: (1, "color")}
     own = spark.createDataFrame([("cavusvinifera", "x", "Rouge")], "website string, label string, value string")
     assert propose_columns(own, [table.where("website = 'twil'")]).first().listing_column is None
+
+
+def test_words_of_a_value_are_split_once(spark):
+    """The weight of each word depends on how many there are; counting them must not split the text again."""
+    plan = spark.range(1).select(F.col("id").cast("string").alias("text")).select(label_mapping._traits(F.col("text")))
+    assert plan._jdf.queryExecution().analyzed().toString().count("split(") == 1
