@@ -66,5 +66,5 @@ def test_labels_are_mapped_by_their_values(spark):
 
 def test_words_of_a_value_are_split_once(spark):
     """The weight of each word depends on how many there are; counting them must not split the text again."""
-    plan = spark.range(1).select(F.col("id").cast("string").alias("text")).select(label_mapping._traits(F.col("text")))
-    assert plan._jdf.queryExecution().analyzed().toString().count("split(") == 1
+    plan = spark.range(1).select(F.col("id").cast("string").alias("text")).select(label_mapping._traits(F.col("text")).alias("traits"))
+    assert plan._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
